@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketpairs.operators import measures, orders, pairs, profile
+from basketpairs.operators import approx, measures, orders, pairs, profile
 from basketpairs.operators.pairs import order_lines, pair_counts
 from basketpairs.plans import job as job_plan
+from basketpairs.plans import incremental
 from basketpairs.plans.job import read_complete, read_pair_file, table_job
 from basketpairs.session import fresh_dir
 from basketpairs.sources import exports
@@ -509,3 +510,63 @@ def merge_export_counts(spark: SparkSession, folder: str) -> DataFrame:
     return (from_exports.unionByName(from_table)
             .groupBy("product_a", "product_b")
             .agg(F.sum("pair_count").cast("bigint").alias("pair_count")))
+
+
+# ---------------------------------------------------------------- estimates
+
+def approx_orders_per_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct orders per product (HyperLogLog)."""
+    return approx.approx_orders_per_product(_lines(spark, folder))
+
+
+def approx_distinct_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of distinct co-occurring pairs."""
+    return approx.approx_distinct_pairs(_lines(spark, folder))
+
+
+def approx_top_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 most bought-together pairs with their counts."""
+    return approx.approx_top_pairs(_lines(spark, folder), 100)
+
+
+def approx_pair_count_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Percentiles 50, 90, 99 and 99.9 of the pair counts."""
+    return approx.approx_pair_count_percentiles(_lines(spark, folder))
+
+
+def sampled_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Pair counts from a 10% sample of orders, scaled up."""
+    return approx.sampled_pair_counts(_lines(spark, folder), 0.1)
+
+
+# ----------------------------------------------------- incremental stored jobs
+
+def ingest_order_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the export files that pass validation; loading again adds nothing."""
+    root = fresh_dir(spark, "ingest")
+    raw = read_table(spark, folder, "order_lines_raw")
+    paths = incremental.ingest_exports(spark, raw, root)
+    incremental.ingest_exports(spark, raw, root)
+    return incremental.read_ingested(spark, paths["order_lines"])
+
+
+INGEST_SQL = VALID_LINE_CTE + """,
+okf AS (SELECT file_name FROM k GROUP BY 1 HAVING bool_and(valid))
+SELECT file_name, line_no, CAST(split_part(value, ',', 1) AS BIGINT) AS order_id,
+       CAST(split_part(value, ',', 2) AS BIGINT) AS product_id
+FROM k WHERE file_name IN (SELECT file_name FROM okf)"""
+
+
+def order_state_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the header change log in daily batches to a stored current-order table."""
+    root = fresh_dir(spark, "order-state")
+    incremental.upsert_order_state(spark, read_table(spark, folder, "basket_orders"), root)
+    return incremental.read_order_state(spark, root)
+
+
+def incremental_pair_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge each day's orders into stored pair totals; ends equal to a full recount."""
+    root = fresh_dir(spark, "pair-merge")
+    batches = incremental.merge_daily_pair_counts(
+        spark, _lines(spark, folder), read_table(spark, folder, "basket_orders"), root)
+    return incremental.read_pair_totals(spark, batches)
