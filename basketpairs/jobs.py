@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketpairs.operators import approx, measures, orders, pairs, profile
+from basketpairs.operators import approx, graph, measures, orders, pairs, profile
 from basketpairs.operators.pairs import order_lines, pair_counts
 from basketpairs.plans import job as job_plan
 from basketpairs.plans import incremental
@@ -570,3 +570,62 @@ def incremental_pair_merge(spark: SparkSession, folder: str) -> DataFrame:
     batches = incremental.merge_daily_pair_counts(
         spark, _lines(spark, folder), read_table(spark, folder, "basket_orders"), root)
     return incremental.read_pair_totals(spark, batches)
+
+
+# ---------------------------------------------------------------- the graph
+
+#: Edges of the clustered graphs need at least this many shared orders.
+GRAPH_MIN_COUNT = 5
+
+GRAPH_EDGES_CTE = LINES_CTE + """,
+e AS (SELECT product_a AS a, product_b AS b FROM c WHERE pair_count >= 5),
+u AS (SELECT a AS x, b AS y FROM e UNION ALL SELECT b, a FROM e)
+"""
+
+COMPONENTS_SQL = GRAPH_EDGES_CTE.replace("WITH l AS", "WITH RECURSIVE l AS") + """,
+reach(src, dst) AS (
+  SELECT DISTINCT x, x FROM u
+  UNION SELECT r.src, u.y FROM reach r JOIN u ON u.x = r.dst),
+comp AS (SELECT src AS product_id, MIN(dst) AS component_id FROM reach GROUP BY 1)
+SELECT product_id, component_id,
+       (COUNT(*) OVER (PARTITION BY component_id))::BIGINT AS component_size
+FROM comp"""
+
+
+def product_graph_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected clusters of products bought together at least 5 times."""
+    edges = graph.edges_of(pair_counts(_lines(spark, folder)), GRAPH_MIN_COUNT)
+    return graph.connected_components(edges)
+
+
+TRIANGLES_SQL = GRAPH_EDGES_CTE + """,
+deg AS (SELECT x, COUNT(*) AS d FROM u GROUP BY 1),
+tri AS (SELECT n1.x AS p, COUNT(*) AS t
+        FROM u n1 JOIN u n2 ON n1.x = n2.x AND n1.y < n2.y
+        JOIN e ON e.a = n1.y AND e.b = n2.y GROUP BY 1)
+SELECT deg.x AS product_id, deg.d::BIGINT AS degree, coalesce(tri.t, 0)::BIGINT AS triangles
+FROM deg LEFT JOIN tri ON tri.p = deg.x"""
+
+
+def product_triangles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product: neighbours and closed triangles among edges of count >= 5."""
+    edges = graph.edges_of(pair_counts(_lines(spark, folder)), GRAPH_MIN_COUNT)
+    return graph.triangles(edges)
+
+
+def product_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    """Weighted PageRank of products over all bought-together pairs."""
+    return graph.pagerank(graph.edges_of(pair_counts(_lines(spark, folder)), 1))
+
+
+def product_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Communities of products shopped together more often than chance.
+
+    Pairs shared by at least 5 orders are scored by lift; each product keeps
+    the partners that also rank it among their 10 best, and label
+    propagation groups the resulting graph.  Lift rather than raw counts
+    keeps a staple bought with everything from absorbing every product.
+    """
+    scored = measures.pair_association_measures(_lines(spark, folder)).where(
+        F.col("both_orders") >= GRAPH_MIN_COUNT)
+    return graph.label_propagation(graph.mutual_top_neighbors(scored, "lift", 10))
