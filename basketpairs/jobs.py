@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketpairs.operators import approx, graph, measures, orders, pairs, profile
+from basketpairs.operators import approx, graph, itemsets, measures, models, orders, pairs, profile
 from basketpairs.operators.pairs import order_lines, pair_counts
 from basketpairs.plans import job as job_plan
 from basketpairs.plans import incremental
@@ -629,3 +629,49 @@ def product_communities(spark: SparkSession, folder: str) -> DataFrame:
     scored = measures.pair_association_measures(_lines(spark, folder)).where(
         F.col("both_orders") >= GRAPH_MIN_COUNT)
     return graph.label_propagation(graph.mutual_top_neighbors(scored, "lift", 10))
+
+
+# ------------------------------------------------------------------ itemsets
+
+def frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Product sets of two or more items in at least 1% of orders."""
+    return itemsets.frequent_product_sets(_lines(spark, folder))
+
+
+def itemset_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Association rules from the frequent sets, confidence at least 0.3."""
+    return itemsets.association_rules(_lines(spark, folder), min_confidence=0.3)
+
+
+# -------------------------------------------------------------------- models
+
+def product_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """A 32-dimensional vector per product learned from baskets."""
+    return models.product_embeddings(_lines(spark, folder))
+
+
+def product_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Products grouped into 16 clusters by their basket embeddings."""
+    return models.product_clusters(models.product_embeddings(_lines(spark, folder)), k=16)
+
+
+def shopper_product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten products per shopper from implicit-feedback ALS over their order lines."""
+    state = orders.latest_order_state(read_table(spark, folder, "basket_orders"))
+    return models.recommend_for_shoppers(_lines(spark, folder), state.select("order_id", "shopper_id"))
+
+
+def basket_completion_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Completion of held-out baskets by an item-neighbour model trained on the other orders.
+
+    10% of orders (by hash) are held out; half of each held-out basket is
+    shown to the model and the five best proposals are returned with
+    ``hit`` telling whether the product is in the hidden half.
+    """
+    train, test = models.split_orders(_lines(spark, folder))
+    model = models.item_neighbors(train, pair_counts(train, distinct=True))
+    given, hidden = models.hide_half(test)
+    predicted = models.complete_baskets(given, model, top=5)
+    return predicted.join(hidden.withColumn("hit", F.lit(True)), ["order_id", "product_id"], "left") \
+        .select("order_id", "rank", "product_id", "score",
+                F.coalesce("hit", F.lit(False)).alias("hit"))
