@@ -169,22 +169,28 @@ def label_propagation(edges: DataFrame, rounds: int = 10) -> DataFrame:
     """Communities by weighted label propagation: ``(product_id, community_id, community_size)``.
 
     Every round each product adopts the label carrying the largest total
-    edge weight among its neighbours (ties to the smaller label).  Runs a
-    fixed number of rounds or until no label changes.
+    weight among its neighbours and itself (ties to the smaller label).  The
+    product's own label votes with the weight of its strongest edge, which
+    stops two products from swapping labels forever.  Runs a fixed number
+    of rounds or until no label changes.
     """
     arcs = directed(edges).persist()
-    labels = arcs.select(F.col("src").alias(PRODUCT)).distinct().withColumn("label", F.col(PRODUCT))
-    labels = labels.checkpoint()
+    own = arcs.groupBy(F.col("src").alias(PRODUCT)).agg(F.max("weight").alias("_self")).checkpoint()
+    labels = own.select(PRODUCT, F.col(PRODUCT).alias("label"), "_self").checkpoint()
     for i in range(1, rounds + 1):
-        votes = (arcs.join(broadcast_if_small(labels.withColumnRenamed(PRODUCT, "src")), "src")
-                 .groupBy(F.col("dst").alias(PRODUCT), "label")
+        received = (arcs.join(broadcast_if_small(labels.select(F.col(PRODUCT).alias("src"), "label")),
+                              "src")
+                    .select(F.col("dst").alias(PRODUCT), "label", "weight"))
+        kept = labels.select(PRODUCT, "label", F.col("_self").alias("weight"))
+        votes = (received.unionByName(kept)
+                 .groupBy(PRODUCT, "label")
                  .agg(F.sum("weight").alias("_w")))
         best = votes.groupBy(PRODUCT).agg(
             F.max(F.struct("_w", (-F.col("label")).alias("_neg"))).alias("_b"))
         updated = labels.join(best, PRODUCT, "left").select(
             PRODUCT,
             F.coalesce(-F.col("_b._neg"), F.col("label")).alias("label"),
-            F.col("label").alias("_old"))
+            "_self", F.col("label").alias("_old"))
         updated = updated.checkpoint()
         changed = updated.where(F.col("label") != F.col("_old")).limit(1).count()
         labels = updated.drop("_old")
@@ -192,5 +198,5 @@ def label_propagation(edges: DataFrame, rounds: int = 10) -> DataFrame:
             break
     arcs.unpersist()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("community_size"))
-    return labels.join(sizes, "label").select(
+    return labels.drop("_self").join(sizes, "label").select(
         PRODUCT, F.col("label").alias("community_id"), F.col("community_size").cast("bigint"))
