@@ -105,7 +105,7 @@ def hot_orders(lines: DataFrame, order_keys: Sequence[str] = (ORDER,),
     )
 
 
-def _tag_hot(lines: DataFrame, hot: DataFrame, n_hot: int, order_keys: list[str],
+def tag_hot_orders(lines: DataFrame, hot: DataFrame, n_hot: int, order_keys: list[str],
              max_broadcast: int) -> DataFrame:
     """Attach ``_blocks`` (NULL for ordinary orders) to every line."""
     if n_hot <= max_broadcast:
@@ -187,11 +187,14 @@ def pair_weights(lines: DataFrame, *, order_keys: Sequence[str] = (ORDER,),
     """
     okeys = list(order_keys)
     carry = list(carry)
-    hot = hot_orders(lines, okeys, hot_lines)
+    # Kept after counting so the main job reads the small list instead of
+    # scanning and aggregating the lines a second time.
+    hot = hot_orders(lines, okeys, hot_lines).persist()
     n_hot = hot.count()
     if n_hot == 0:
+        hot.unpersist()
         return _ordinary_pairs(lines, okeys, orders, carry, distinct)
-    tagged = _tag_hot(lines, hot, n_hot, okeys, max_broadcast_hot_orders)
+    tagged = tag_hot_orders(lines, hot, n_hot, okeys, max_broadcast_hot_orders)
     ordinary = _ordinary_pairs(tagged.where(F.col("_blocks").isNull()).drop("_blocks"),
                                okeys, orders, carry, distinct)
     heavy_lines = tagged.where(F.col("_blocks").isNotNull())
