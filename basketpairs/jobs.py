@@ -453,8 +453,9 @@ QUARANTINE_KEYS_SQL = VALID_LINE_CTE + "SELECT file_name, line_no, line FROM k W
 
 
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every bad export line with where it came from and why."""
-    return exports.bad_lines(read_table(spark, folder, "order_lines_raw"))
+    """Every bad export line with where it came from and why, stored as a quarantine table."""
+    out = fresh_dir(spark, "quarantine")
+    return exports.write_quarantine(read_table(spark, folder, "order_lines_raw"), out)
 
 
 PARSE_LINES_SQL = VALID_LINE_CTE + """
@@ -478,10 +479,12 @@ FROM l a JOIN l b ON a.order_id = b.order_id AND a.product_id < b.product_id GRO
 def basket_pairs_csv_tolerant(spark: SparkSession, folder: str) -> DataFrame:
     """Pair counts over all export files together, bad lines skipped.
 
-    The skipped lines are the ones :func:`quarantine_bad_lines` reports.
+    The skipped lines are first stored in a quarantine table, so nothing is
+    dropped without a record.
     """
-    parsed = exports.parse_lines(read_table(spark, folder, "order_lines_raw"))
-    return pair_counts(order_lines(parsed))
+    raw = read_table(spark, folder, "order_lines_raw")
+    exports.write_quarantine(raw, fresh_dir(spark, "quarantine"))
+    return pair_counts(order_lines(exports.parse_lines(raw)))
 
 
 MERGE_EXPORT_COUNTS_SQL = VALID_LINE_CTE + """,

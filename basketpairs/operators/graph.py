@@ -19,6 +19,7 @@ from pyspark.sql.window import Window
 from basketpairs.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
 from basketpairs.operators.pairs import PRODUCT
 
+
 def edges_of(counts: DataFrame, min_count: int = 1) -> DataFrame:
     """Undirected edges ``(product_a, product_b, weight)`` with ``pair_count >= min_count``."""
     return counts.where(F.col("pair_count") >= min_count).select(
@@ -32,17 +33,6 @@ def directed(edges: DataFrame) -> DataFrame:
                                   "weight"))
 
 
-def normalized_edges(edges: DataFrame) -> DataFrame:
-    """Edges reweighted by ``w / sqrt(W(a) W(b))`` so that hub products do not dominate."""
-    arcs = directed(edges)
-    strength = broadcast_if_small(arcs.groupBy("src").agg(F.sum("weight").alias("_s")))
-    sa = strength.select(F.col("src").alias("product_a"), F.col("_s").alias("_sa"))
-    sb = strength.select(F.col("src").alias("product_b"), F.col("_s").alias("_sb"))
-    return edges.join(sa, "product_a").join(sb, "product_b").select(
-        "product_a", "product_b",
-        (F.col("weight") / F.sqrt(F.col("_sa") * F.col("_sb"))).alias("weight"))
-
-
 def mutual_top_neighbors(scored: DataFrame, score: str, k: int = 10) -> DataFrame:
     """Edges ``(product_a, product_b, weight)`` kept when each product is in the other's top ``k``.
 

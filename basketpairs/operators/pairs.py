@@ -58,10 +58,13 @@ def partition_by_order(lines: DataFrame, num_partitions: int = 9,
                        cache: bool = False) -> DataFrame:
     """Hash-partition lines into ``num_partitions`` so an order's lines sit together.
 
-    Rows are unchanged (NULL orders all go to one partition).  With
+    Rows are unchanged.  Lines without an order belong to no basket, so they
+    are spread by product instead of all landing in one partition.  With
     ``cache=True`` the placed lines are kept in memory and on disk for reuse.
     """
-    placed = lines.repartition(num_partitions, F.col(ORDER))
+    key = F.when(F.col(ORDER).isNotNull(), F.xxhash64(F.col(ORDER))).otherwise(
+        F.xxhash64(F.lit("no order"), F.col(PRODUCT)))
+    placed = lines.repartition(num_partitions, key)
     return placed.persist() if cache else placed
 
 

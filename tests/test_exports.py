@@ -90,3 +90,12 @@ def test_scan_lines_numbers_lines_across_splits(spark, tmp_path):
     if stripped[0].startswith(BOM):
         stripped[0] = stripped[0][1:]
     assert stripped == [lines[0][1:]] + lines[1:]
+
+
+def test_quarantine_table_is_replaced_per_file(spark, tmp_path):
+    raw = raw_of(spark, "f.csv", "1,10\nbad\n2,20\n")
+    path = str(tmp_path / "quarantine")
+    from basketpairs.sources.exports import write_quarantine
+    write_quarantine(raw, path)
+    again = write_quarantine(raw, path).collect()
+    assert [(r.file_name, r.line_no, r.line) for r in again] == [("f.csv", 2, "bad")]

@@ -133,5 +133,6 @@ def test_partition_by_order_places_orders_together(spark):
     where: dict = {}
     for r in tagged:
         where.setdefault(r.order_id, set()).add(r.pid)
-    assert all(len(v) == 1 for v in where.values())
+    # Every non-NULL order sits in one partition; orderless lines are spread.
+    assert all(len(v) == 1 for k, v in where.items() if k is not None)
     assert len(tagged) == len(rows)
