@@ -678,3 +678,9 @@ def basket_completion_model(spark: SparkSession, folder: str) -> DataFrame:
     return predicted.join(hidden.withColumn("hit", F.lit(True)), ["order_id", "product_id"], "left") \
         .select("order_id", "rank", "product_id", "score",
                 F.coalesce("hit", F.lit(False)).alias("hit"))
+
+
+def basket_pairs_partition_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """The table job at 9, 18, 27 and 36 shuffle partitions, with rows, total and seconds per run."""
+    table = read_table(spark, folder, "order_products")
+    return job_plan.partition_sweep(spark, table, fresh_dir(spark, "sweep"))
