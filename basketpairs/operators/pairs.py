@@ -217,7 +217,8 @@ def pair_weights(lines: DataFrame, *, order_keys: Sequence[str] = (ORDER,),
 
 def pair_counts(lines: DataFrame, *, distinct: bool = False, order_keys: Sequence[str] = (ORDER,),
                 orders: DataFrame | None = None, carry: Sequence[str] = (),
-                hot_lines: int = HOT_LINES) -> DataFrame:
+                hot_lines: int = HOT_LINES,
+                max_broadcast_hot_orders: int = MAX_BROADCAST_HOT_ORDERS) -> DataFrame:
     """Bought-together counts ``(*carry, product_a, product_b, pair_count)``.
 
     One row per pair with ``product_a < product_b`` and ``pair_count >= 1``;
@@ -227,7 +228,8 @@ def pair_counts(lines: DataFrame, *, distinct: bool = False, order_keys: Sequenc
     carry = list(carry)
     return (
         pair_weights(lines, order_keys=order_keys, orders=orders, carry=carry,
-                     distinct=distinct, hot_lines=hot_lines)
+                     distinct=distinct, hot_lines=hot_lines,
+                     max_broadcast_hot_orders=max_broadcast_hot_orders)
         .groupBy(*carry, "product_a", "product_b")
         .agg(F.sum("weight").cast("bigint").alias("pair_count"))
     )

@@ -136,3 +136,22 @@ def test_partition_by_order_places_orders_together(spark):
     # Every non-NULL order sits in one partition; orderless lines are spread.
     assert all(len(v) == 1 for k, v in where.items() if k is not None)
     assert len(tagged) == len(rows)
+
+
+def test_salted_tagging_when_hot_list_is_too_large(spark):
+    rows = [(1, p % 37) for p in range(120)] + [(2, p) for p in range(50)] * 2 + [(3, 5), (3, 6)]
+    for distinct in (False, True):
+        got = counts_of(spark, rows, hot_lines=3, max_broadcast_hot_orders=0, distinct=distinct)
+        assert got == brute_force(rows, distinct)
+
+
+def test_order_attributes_with_hot_orders(spark):
+    # Order 1 is hot; order 4 has no attribute row and must not count.
+    rows = [(1, p % 11) for p in range(40)] + [(2, 1), (2, 2), (3, 1), (3, 2), (4, 1), (4, 2)]
+    lines = order_lines(spark.createDataFrame(rows, SCHEMA))
+    months = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b")], "order_id bigint, month string")
+    got = sorted(tuple(r) for r in pair_counts(lines, orders=months, carry=["month"],
+                                                hot_lines=5).collect())
+    expected = sorted([("a",) + t for t in brute_force([r for r in rows if r[0] in (1, 2)])]
+                      + [("b",) + t for t in brute_force([r for r in rows if r[0] == 3])])
+    assert got == expected

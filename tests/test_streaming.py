@@ -101,3 +101,16 @@ def test_watermarked_counts_drop_late_events(spark, tmp_path):
     got = spark.read.parquet(f"{out}/data").collect()
     assert got
     assert all(r.window_start.year == 2026 for r in got)
+
+
+def test_rerun_of_a_batch_replaces_its_output(spark, tmp_path):
+    rows = made_up_events()
+    root = str(tmp_path / "job")
+    first = spark.createDataFrame(rows[:5], SCHEMA)
+    second = spark.createDataFrame(rows[5:], SCHEMA)
+    feed.process_batch(spark, first, 0, root)
+    feed.process_batch(spark, second, 1, root)
+    # Batch 1 fails after writing and is run again, as a restart would.
+    feed.process_batch(spark, second, 1, root)
+    assert sorted(map(tuple, results.pair_totals(spark, root).collect())) == brute_pairs(rows)
+    assert results.events(spark, root).count() == 8
