@@ -5,9 +5,9 @@ iterative DataFrame jobs: each round is a join of the edge list with the
 current node values and a partially aggregated group-by on the receiving
 node, so a product adjacent to everything (a staple) is combined map-side.
 The node table (one row per product) is broadcast when its size allows.
-The node table is cut from its lineage every round with ``checkpoint()``
-into the session's checkpoint folder, so a lost executor replays at most one
-round.
+The node table is cut from its lineage with ``checkpoint()`` into the
+session's checkpoint folder (every round, or every few PageRank rounds), so a
+lost executor replays at most those rounds.
 """
 
 from __future__ import annotations
@@ -79,6 +79,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         F.col("component_size").cast("bigint"))
 
 
+#: PageRank rounds between a checkpoint and convergence test.
+CHECK_EVERY = 5
+
+
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6,
              max_rounds: int = 200) -> DataFrame:
     """Weighted PageRank ``(product_id, rank)`` on the undirected graph, ranks summing to 1.
@@ -103,17 +107,19 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6,
     base = (1.0 - damping) / n
     for i in range(1, max_rounds + 1):
         sources = ranks.withColumnRenamed(PRODUCT, "src")
-        contrib = (arcs.join(F.broadcast(sources) if small else sources, "src")
-                   .groupBy(F.col("dst").alias(PRODUCT))
-                   .agg(F.sum(F.col("p") * F.col("rank")).alias("_in")))
-        updated = ranks.join(contrib, PRODUCT, "left").select(
-            PRODUCT, (F.lit(base) + damping * F.coalesce("_in", F.lit(0.0))).alias("rank"),
-            F.col("rank").alias("_old"))
-        # The node table is small and every round reads it twice, so cut its
-        # lineage every round; otherwise the plan doubles with each round.
-        updated = updated.checkpoint()
-        delta = updated.agg(F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0]
-        ranks = updated.drop("_old")
+        # Every node has an edge, so every node receives a contribution and
+        # the new table refers to the old one only once: the plan grows by
+        # one join per round until the next checkpoint.
+        new = (arcs.join(F.broadcast(sources) if small else sources, "src")
+               .groupBy(F.col("dst").alias(PRODUCT))
+               .agg((F.lit(base) + damping * F.sum(F.col("p") * F.col("rank"))).alias("rank")))
+        if i % CHECK_EVERY:
+            ranks = new
+            continue
+        new = new.checkpoint()
+        delta = (new.join(ranks.withColumnRenamed("rank", "_old"), PRODUCT)
+                 .agg(F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0])
+        ranks = new
         if delta is None or delta < tol / n:
             break
     arcs.unpersist()
