@@ -684,3 +684,37 @@ def basket_pairs_partition_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """The table job at 9, 18, 27 and 36 shuffle partitions, with rows, total and seconds per run."""
     table = read_table(spark, folder, "order_products")
     return job_plan.partition_sweep(spark, table, fresh_dir(spark, "sweep"))
+
+
+# ------------------------------------------------------- further pair reports
+
+CHANNEL_PAIRS_SQL = STATE_CTE + """,
+l AS (SELECT o.order_id, o.product_id, coalesce(lower(trim(s.channel)), 'unknown') AS channel
+      FROM order_products o JOIN s USING (order_id)
+      WHERE o.order_id IS NOT NULL AND o.product_id IS NOT NULL)
+SELECT a.channel, a.product_id AS product_a, b.product_id AS product_b,
+       COUNT(*)::BIGINT AS pair_count
+FROM l a JOIN l b ON a.order_id = b.order_id AND a.product_id < b.product_id
+GROUP BY 1, 2, 3"""
+
+
+def channel_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bought-together counts per order channel, to see whether baskets differ by channel."""
+    return orders.pair_counts_by_channel(_lines(spark, folder),
+                                         read_table(spark, folder, "basket_orders"))
+
+
+SHOPPER_REPEAT_PAIRS_SQL = STATE_CTE + """,
+d AS (SELECT DISTINCT o.order_id, o.product_id, s.shopper_id
+      FROM order_products o JOIN s USING (order_id)
+      WHERE o.order_id IS NOT NULL AND o.product_id IS NOT NULL AND s.shopper_id IS NOT NULL)
+SELECT a.shopper_id, a.product_id AS product_a, b.product_id AS product_b,
+       COUNT(*)::BIGINT AS orders
+FROM d a JOIN d b ON a.order_id = b.order_id AND a.product_id < b.product_id
+GROUP BY 1, 2, 3 HAVING COUNT(*) >= 2"""
+
+
+def shopper_repeat_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs each shopper bought together in two or more orders, for personal reorder lists."""
+    return orders.shopper_repeat_pairs(_lines(spark, folder),
+                                       read_table(spark, folder, "basket_orders"))

@@ -46,6 +46,8 @@ CASES = [
     ("incremental_pair_merge", "PAIR_COUNTS_SQL"),
     ("product_graph_components", "COMPONENTS_SQL"),
     ("product_triangles", "TRIANGLES_SQL"),
+    ("channel_pair_counts", "CHANNEL_PAIRS_SQL"),
+    ("shopper_repeat_pairs", "SHOPPER_REPEAT_PAIRS_SQL"),
 ]
 
 # The odd copy holds NULL ids, repeated rows and repeated keys.
