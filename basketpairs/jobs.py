@@ -718,3 +718,27 @@ def shopper_repeat_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs each shopper bought together in two or more orders, for personal reorder lists."""
     return orders.shopper_repeat_pairs(_lines(spark, folder),
                                        read_table(spark, folder, "basket_orders"))
+
+
+PAIR_LIFT_BY_MONTH_SQL = """
+WITH om AS (
+  SELECT order_id, CAST(date_trunc('month', MIN(placed_at) AT TIME ZONE 'UTC') AS DATE) AS month
+  FROM basket_orders WHERE placed_at IS NOT NULL GROUP BY 1),
+d AS (SELECT DISTINCT o.order_id, o.product_id, om.month
+      FROM order_products o JOIN om USING (order_id) WHERE o.product_id IS NOT NULL),
+both_m AS (SELECT a.month, a.product_id AS product_a, b.product_id AS product_b, COUNT(*) AS n
+           FROM d a JOIN d b ON a.order_id = b.order_id AND a.product_id < b.product_id
+           GROUP BY 1, 2, 3),
+pm AS (SELECT month, product_id, COUNT(*) AS n FROM d GROUP BY 1, 2),
+nm AS (SELECT month, COUNT(DISTINCT order_id) AS n FROM d GROUP BY 1)
+SELECT x.month, x.product_a, x.product_b, x.n::BIGINT AS both_orders,
+       x.n * nm.n / (pa.n * pb.n) AS lift
+FROM both_m x JOIN pm pa ON pa.month = x.month AND pa.product_id = x.product_a
+              JOIN pm pb ON pb.month = x.month AND pb.product_id = x.product_b
+              JOIN nm ON nm.month = x.month"""
+
+
+def pair_lift_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Lift of each pair per month, to tell seasonal combinations from lasting ones."""
+    return orders.pair_lift_by_month(_lines(spark, folder),
+                                     read_table(spark, folder, "basket_orders"))

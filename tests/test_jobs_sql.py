@@ -48,6 +48,7 @@ CASES = [
     ("product_triangles", "TRIANGLES_SQL"),
     ("channel_pair_counts", "CHANNEL_PAIRS_SQL"),
     ("shopper_repeat_pairs", "SHOPPER_REPEAT_PAIRS_SQL"),
+    ("pair_lift_by_month", "PAIR_LIFT_BY_MONTH_SQL"),
 ]
 
 # The odd copy holds NULL ids, repeated rows and repeated keys.
