@@ -114,3 +114,18 @@ def test_rerun_of_a_batch_replaces_its_output(spark, tmp_path):
     feed.process_batch(spark, second, 1, root)
     assert sorted(map(tuple, results.pair_totals(spark, root).collect())) == brute_pairs(rows)
     assert results.events(spark, root).count() == 8
+
+
+def test_session_baskets_close_after_gap(spark, tmp_path):
+    # Made-up events: order 500 has two bursts an hour apart, then time moves on.
+    rows = [(11, 500, 1, 1, t(0), t(0)), (12, 500, 2, 1, t(5), t(5)), (12, 500, 2, 1, t(5), t(6)),
+            (13, 500, 3, 1, t(70), t(70))]
+    later = [(14, 600, 1, 1, t(400), t(400))]
+    feed_dir, out = str(tmp_path / "feed"), str(tmp_path / "sessions")
+    publish(spark, rows, feed_dir)
+    publish(spark, later, feed_dir)
+    publish(spark, [(15, 600, 2, 1, t(600), t(600))], feed_dir)
+    feed.run_session_baskets(spark, feed_dir, out, max_files_per_trigger=1)
+    got = sorted((r.order_id, r.session_start, r.events, r.products)
+                 for r in spark.read.parquet(f"{out}/data").collect())
+    assert got[:2] == [(500, t(0), 2, 2), (500, t(70), 1, 1)]
