@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from basketpairs.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
-from basketpairs.operators.pairs import PRODUCT
+from basketpairs.operators.pairs import PRODUCT, both_ways
 
 
 def edges_of(counts: DataFrame, min_count: int = 1) -> DataFrame:
@@ -28,9 +28,7 @@ def edges_of(counts: DataFrame, min_count: int = 1) -> DataFrame:
 
 def directed(edges: DataFrame) -> DataFrame:
     """Both directions of every edge: ``(src, dst, weight)``."""
-    return edges.select(F.col("product_a").alias("src"), F.col("product_b").alias("dst"), "weight") \
-        .unionByName(edges.select(F.col("product_b").alias("src"), F.col("product_a").alias("dst"),
-                                  "weight"))
+    return both_ways(edges, "src", "dst", "weight")
 
 
 def mutual_top_neighbors(scored: DataFrame, score: str, k: int = 10) -> DataFrame:
@@ -40,10 +38,7 @@ def mutual_top_neighbors(scored: DataFrame, score: str, k: int = 10) -> DataFram
     lift).  The per-product top-k is a window rank limited to ``k`` (planned
     as a per-task group limit), so a hub keeps only ``k`` partners.
     """
-    sides = scored.select(F.col("product_a").alias("p"), F.col("product_b").alias("q"),
-                          F.col(score).alias("w")).unionByName(
-        scored.select(F.col("product_b").alias("p"), F.col("product_a").alias("q"),
-                      F.col(score).alias("w")))
+    sides = both_ways(scored.select("product_a", "product_b", F.col(score).alias("w")), "p", "q", "w")
     rank = F.row_number().over(Window.partitionBy("p").orderBy(F.col("w").desc(), F.col("q")))
     top = sides.withColumn("_r", rank).where(F.col("_r") <= k).select("p", "q", "w")
     back = top.select(F.col("q").alias("p"), F.col("p").alias("q"))

@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 
 from basketpairs.functions.text import pair_line
 from basketpairs.operators.joins import broadcast_if_small
-from basketpairs.operators.pairs import ORDER, PRODUCT, pair_counts
+from basketpairs.operators.pairs import ORDER, PRODUCT, both_ways, pair_counts
 
 
 def _orders_per_product(lines: DataFrame) -> DataFrame:
@@ -78,13 +78,12 @@ def top_pairs(counts: DataFrame, top: int = 100) -> DataFrame:
 def top_partners(counts: DataFrame, top: int = 10) -> DataFrame:
     """For each product, its ``top`` partners by pair count (ties by partner id).
 
-    The rank filter is planned as a per-task group limit before the shuffle,
-    so a product paired with everything sends only ``top`` rows per task.
+    Each pair row is turned into both orientations in one pass, so the pair
+    count is computed once.  The rank filter is planned as a per-task group
+    limit before the shuffle, so a product paired with everything sends only
+    ``top`` rows per task.
     """
-    sides = counts.select(F.col("product_a").alias(PRODUCT), F.col("product_b").alias("partner_id"),
-                          "pair_count").unionByName(
-        counts.select(F.col("product_b").alias(PRODUCT), F.col("product_a").alias("partner_id"),
-                      "pair_count"))
+    sides = both_ways(counts, PRODUCT, "partner_id", "pair_count")
     w = Window.partitionBy(PRODUCT).orderBy(F.col("pair_count").desc(), F.col("partner_id").asc())
     return (
         sides.withColumn("rank", F.row_number().over(w))

@@ -89,6 +89,18 @@ def baskets(lines: DataFrame, distinct: bool = False) -> DataFrame:
     )
 
 
+def both_ways(pairs: DataFrame, first: str, second: str, *keep: str,
+             a: str = "product_a", b: str = "product_b") -> DataFrame:
+    """Each pair row in both orientations, ``(first, second, *keep)``.
+
+    One explode over the row's two orientations, so whatever computes
+    ``pairs`` runs once (a union of two selections would plan it twice).
+    """
+    both = F.explode(F.array(F.struct(F.col(a).alias(first), F.col(b).alias(second)),
+                             F.struct(F.col(b).alias(first), F.col(a).alias(second))))
+    return pairs.select(both.alias("_s"), *keep).select("_s.*", *keep)
+
+
 def _unique(cols: Sequence[str]) -> list[str]:
     seen: list[str] = []
     for c in cols:
