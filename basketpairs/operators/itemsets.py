@@ -38,7 +38,7 @@ def frequent_itemsets(lines: DataFrame, min_orders: int | None = None) -> tuple[
     if min_orders is None:
         min_orders = default_min_orders(n_orders)
     support = pairs.groupBy(PRODUCT).agg(F.count(F.lit(1)).alias("_n"))
-    frequent = broadcast_if_small(support.where(F.col("_n") >= min_orders).select(PRODUCT))
+    frequent = broadcast_if_small(support.where(F.col("_n") >= min_orders).select(PRODUCT), cache=True)
     transactions = (pairs.join(frequent, PRODUCT)
                     .groupBy(ORDER).agg(F.collect_list(PRODUCT).alias("items"))).persist()
     n_tx = transactions.count()

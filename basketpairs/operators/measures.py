@@ -23,7 +23,7 @@ def _orders_per_product(lines: DataFrame) -> DataFrame:
 
 
 def _with_product_orders(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    per_product = broadcast_if_small(_orders_per_product(lines))
+    per_product = broadcast_if_small(_orders_per_product(lines), cache=True)
     a = per_product.select(F.col(PRODUCT).alias("product_a"), F.col("_orders").alias("_orders_a"))
     b = per_product.select(F.col(PRODUCT).alias("product_b"), F.col("_orders").alias("_orders_b"))
     return pairs.join(a, "product_a").join(b, "product_b")
