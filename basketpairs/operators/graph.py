@@ -18,6 +18,7 @@ from pyspark.sql.window import Window
 
 from basketpairs.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
 from basketpairs.operators.pairs import PRODUCT, both_ways
+from basketpairs.session import stored
 
 
 def edges_of(counts: DataFrame, min_count: int = 1) -> DataFrame:
@@ -47,31 +48,43 @@ def mutual_top_neighbors(scored: DataFrame, score: str, k: int = 10) -> DataFram
                     F.col("w").cast("double").alias("weight")))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """``(product_id, component_id, component_size)``; the id is the smallest product reachable.
+def component_roots(links: DataFrame) -> DataFrame:
+    """``(node, root)`` for every node of the undirected links ``(a, b)``.
 
-    Min-label propagation: every round a node takes the smallest label among
-    itself and its neighbours; it stops when no label changes.
+    ``root`` is the smallest node reachable.  Alternating stars: each round
+    first ties every node's larger neighbours, then its smaller ones, to the
+    smallest neighbour, so even a long path folds up in a logarithmic number
+    of rounds.  Runs until a round changes nothing.  Every round is a stored
+    table; minima are combined before the shuffle, so a hub costs little.
+    Links with a NULL end or from a node to itself are ignored.
     """
-    arcs = directed(edges).select("src", "dst").persist()
-    labels = arcs.select(F.col("src").alias(PRODUCT)).distinct().withColumn("label", F.col(PRODUCT))
-    labels = labels.checkpoint()
-    for i in range(1, max_rounds + 1):
-        offers = (arcs.join(broadcast_if_small(labels.withColumnRenamed(PRODUCT, "src")), "src")
-                  .groupBy(F.col("dst").alias(PRODUCT)).agg(F.min("label").alias("_offer")))
-        updated = labels.join(offers, PRODUCT, "left").select(
-            PRODUCT, F.least("label", F.coalesce("_offer", "label")).alias("label"),
-            (F.col("_offer") < F.col("label")).alias("_changed"))
-        updated = updated.checkpoint()
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
+    ends = links.toDF("a", "b").where("a != b")
+    edges = stored(ends.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
+                   .distinct(), "links")
+    before = None
+    while True:
+        both = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionAll(
+            edges.select("lo", "hi"))
+        lowest = both.groupBy("u").agg(F.min("v").alias("m"))
+        upper = both.where("v > u").join(lowest, "u").select(
+            F.col("v").alias("hi"), F.least("u", "m").alias("lo")).distinct()
+        lowest = upper.groupBy("hi").agg(F.min("lo").alias("m"))
+        lower = upper.join(lowest, "hi").where("lo != m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+        edges = stored(lower.unionAll(lowest.select("hi", F.col("m").alias("lo"))).distinct(), "links")
+        now = edges.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(hi, lo))")).first()
+        if now == before:
             break
-    arcs.unpersist()
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        PRODUCT, F.col("label").alias("component_id"),
-        F.col("component_size").cast("bigint"))
+        before = now
+    return edges.select(F.col("hi").alias("node"), F.col("lo").alias("root")).unionAll(
+        edges.select("lo", "lo").distinct())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(product_id, component_id, component_size)``; the id is the smallest product reachable."""
+    roots = component_roots(edges.select("product_a", "product_b"))
+    sizes = roots.groupBy("root").agg(F.count(F.lit(1)).alias("component_size"))
+    return roots.join(sizes, "root").select(
+        F.col("node").alias(PRODUCT), F.col("root").alias("component_id"), "component_size")
 
 
 #: PageRank rounds between a checkpoint and convergence test.

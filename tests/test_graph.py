@@ -23,6 +23,19 @@ def test_components(spark):
                    7: (7, 4), 8: (7, 4), 9: (7, 4), 10: (7, 4)}
 
 
+def test_components_of_a_long_path(spark):
+    n = 700
+    path = spark.range(n - 1).selectExpr("id * 7919 % 700 AS product_a", "(id + 1) * 7919 % 700 AS product_b",
+                                         "1D AS weight")
+    got = graph.connected_components(path).collect()
+    assert len(got) == n
+    assert {(r.component_id, r.component_size) for r in got} == {(0, n)}
+
+
+def test_component_roots_of_nothing(spark):
+    assert graph.component_roots(spark.createDataFrame([], "a bigint, b bigint")).count() == 0
+
+
 def test_triangles(spark):
     adj = {}
     for a, b, _ in EDGES:
