@@ -16,8 +16,9 @@ pair of similar texts is lost.
    fixed order.  Shingles that many sets share, such as those of a repeated
    passage, come last in that order, so they bring few groups together.  The
    matrix holds these first shingles, one row for each shingle and group.
-4. Groups of different families that share a row are candidates; the bound on
-   the union decides which are opened.
+4. The number of rows that two groups of different families share bounds the
+   overlap of their members.  Groups that may hold similar sets are fetched;
+   the exact bound on the union then decides which are opened.
 
 Sets are 64-bit hashes made by numpy inside Spark's tasks; grouping, counting
 and joining are DataFrame operations.
@@ -31,7 +32,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketpairs.llm.tables import HashFilter, table
@@ -81,6 +82,16 @@ def _prefix(n: int, similarity: int) -> int:
     return n - (similarity * n + 99) // 100 + 1
 
 
+def _least_met(n: str, m: str, similarity: int) -> Column:
+    """A set of n shares more first shingles than this with a similar set of m, if its own end earlier.
+
+    Similar sets have ``similarity / (100 + similarity) * (n + m)`` shingles
+    in common, and at most those of n that are not among its first can be met
+    later.  Falls with n and rises with m, so it holds for ranges of sizes.
+    """
+    return F.expr(f"{similarity} * ({n} + {m}) / {100.0 + similarity} - {similarity / 100} * {n} - 0.001")
+
+
 def _sketches(batches, words: int):
     for batch in batches:
         ids, sizes, keys = [], [], []
@@ -103,18 +114,20 @@ def _first_shingles(batches, words: int, similarity: int):
 
 
 def _matrix_rows(batches, words: int, similarity: int, common):
-    """(set_id, shingles): the first shingles of each set, common ones last."""
+    """(set_id, n, shingles): size and first shingles of each set, common ones last."""
     seen: set[int] = set()
     for batch in batches:
-        ids, firsts = [], []
+        ids, sizes, firsts = [], [], []
         for s in shingle_sets(batch.column("text"), words):
             if len(s) and (key := _set_id(s)) not in seen:
                 seen.add(key)
                 late = common.value.has(s)
                 ids.append(key)
+                sizes.append(len(s))
                 firsts.append(np.concatenate((s[~late], s[late]))[:_prefix(len(s), similarity)].view(np.int64))
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(firsts, pa.list_(pa.int64()))],
-                                         ["set_id", "shingles"])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(firsts, pa.list_(pa.int64()))],
+            ["set_id", "n", "shingles"])
 
 
 def _full_sets(batches, words: int, wanted):
@@ -220,14 +233,22 @@ def shingle_components(docs: DataFrame, words: int = WORDS, similarity: int = SI
     common = shared(HashFilter(stored(counts.groupBy("shingle").agg(F.sum("sets").alias("sets")).where(
         F.col("sets") > COMMON).select("shingle"), "common"), "shingle"))
     firsts = texts.mapInArrow(partial(_matrix_rows, words=words, similarity=similarity, common=common),
-                              "set_id bigint, shingles array<bigint>")
-    cells = with_groups(firsts).select(F.explode("shingles").alias("shingle"), "group_id", "family")
+                              "set_id bigint, n bigint, shingles array<bigint>")
+    cells = with_groups(firsts).select(F.explode("shingles").alias("shingle"), "group_id", "family", "n")
     several = cells.groupBy("shingle").agg(F.min("family").alias("f"), F.max("family").alias("g")).where("f < g")
-    matrix = stored(cells.join(several.select("shingle"), "shingle", "left_semi").distinct(), "matrix")
-    other = matrix.toDF("shingle", "group_b", "family_b")
-    candidates = stored(matrix.join(other, "shingle").where("group_id < group_b AND family != family_b").select(
-        F.col("group_id").alias("group_a"), "group_b", F.col("family").alias("a"), F.col("family_b").alias("b")
-    ).distinct(), "candidates")
+    matrix = stored(cells.join(several.select("shingle"), "shingle", "left_semi").groupBy(
+        "shingle", "group_id", "family").agg(F.min("n").alias("least"), F.max("n").alias("most")), "matrix")
+    spans = matrix.groupBy("group_id").agg(F.min("least").alias("least"), F.max("most").alias("most"))
+    met = matrix.select("shingle", F.col("group_id").alias("group_a"), F.col("family").alias("a")).join(
+        matrix.select("shingle", F.col("group_id").alias("group_b"), F.col("family").alias("b")), "shingle").where(
+            "group_a < group_b AND a != b").groupBy("group_a", "group_b", "a", "b").agg(F.count(F.lit(1)).alias("met"))
+    candidates = stored(
+        met.join(spans.toDF("group_a", "least_a", "most_a"), "group_a")
+        .join(spans.toDF("group_b", "least_b", "most_b"), "group_b")
+        .where(f"100 * most_a >= {similarity} * least_b AND 100 * most_b >= {similarity} * least_a")
+        .where(F.col("met") > F.least(_least_met("most_a", "least_b", similarity),
+                                      _least_met("most_b", "least_a", similarity)))
+        .select("group_a", "group_b", "a", "b"), "candidates")
 
     # Candidate groups: bound, then open.
     ids = candidates.select(F.explode(F.array("group_a", "group_b")).alias("group_id")).distinct()
