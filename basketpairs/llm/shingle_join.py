@@ -13,9 +13,10 @@ pair of similar texts is lost.
    them.  Those links tie large families of near copies together at linear
    cost, and connected sets form the groups, cut into parts of bounded size.
 3. Similar sets must share a shingle among the first few of each, in any
-   fixed order.  Shingles that many sets share, such as those of a repeated
-   passage, come last in that order, so they bring few groups together.  The
-   matrix holds these first shingles, one row for each shingle and group.
+   fixed order.  Shingles that texts of one batch share, such as those of a
+   passage found everywhere, come last in that order, so they bring few groups
+   together.  Any order gives the same links.  The matrix holds these first
+   shingles, one row for each shingle and group.
 4. The number of rows that two groups of different families share bounds the
    overlap of their members.  Groups that may hold similar sets are fetched;
    the exact bound on the union then decides which are opened.
@@ -34,6 +35,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from basketpairs.llm.tables import HashFilter, table
 from basketpairs.llm.words import BETWEEN_SPACES, mixed, word_hashes
@@ -44,8 +46,6 @@ from basketpairs.session import stored
 WORDS, SIMILARITY = 5, 80
 #: Minimum hashes that bring sets together in step 2.
 SEEDS = np.array([1, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93], np.uint64)
-#: Shingles in more sets than this come last in the order of step 3.
-COMMON = 32
 #: Sets in a part of a group, on average.
 GROUP_SETS = 16
 
@@ -105,12 +105,12 @@ def _sketches(batches, words: int):
             ["doc_id", "text_key", "n_shingles", "set_id", "keys"])
 
 
-def _first_shingles(batches, words: int, similarity: int):
-    """Counts of the shingles that come first by hash; half as many again as the join will use."""
+def _common_shingles(batches, words: int):
+    """Shingles that several texts of a batch share."""
     for batch in batches:
-        found = [s[:_prefix(len(s), similarity) * 3 // 2 + 1] for s in shingle_sets(batch.column("text"), words)]
-        values, counts = np.unique(np.concatenate(found or [np.empty(0, np.uint64)]), return_counts=True)
-        yield pa.RecordBatch.from_arrays([values.view(np.int64), pa.array(counts, pa.int64())], ["shingle", "sets"])
+        found = np.sort(np.concatenate([np.empty(0, np.uint64), *shingle_sets(batch.column("text"), words)]))
+        again = found[1:][found[1:] == found[:-1]]
+        yield pa.RecordBatch.from_arrays([pa.array(np.unique(again).view(np.int64))], ["shingle"])
 
 
 def _matrix_rows(batches, words: int, similarity: int, common):
@@ -228,27 +228,28 @@ def shingle_components(docs: DataFrame, words: int = WORDS, similarity: int = SI
             {"family": F.coalesce("family", "set_id"), "group_id": F.coalesce("group_id", "set_id")})
 
     # The matrix: a row for each first shingle and group.
-    counts = texts.mapInArrow(partial(_first_shingles, words=words, similarity=similarity),
-                              "shingle bigint, sets bigint")
-    common = shared(HashFilter(stored(counts.groupBy("shingle").agg(F.sum("sets").alias("sets")).where(
-        F.col("sets") > COMMON).select("shingle"), "common"), "shingle"))
+    common = shared(HashFilter(stored(texts.mapInArrow(
+        partial(_common_shingles, words=words), "shingle bigint").distinct(), "common"), "shingle"))
     firsts = texts.mapInArrow(partial(_matrix_rows, words=words, similarity=similarity, common=common),
                               "set_id bigint, n bigint, shingles array<bigint>")
     cells = with_groups(firsts).select(F.explode("shingles").alias("shingle"), "group_id", "family", "n")
-    several = cells.groupBy("shingle").agg(F.min("family").alias("f"), F.max("family").alias("g")).where("f < g")
-    matrix = stored(cells.join(several.select("shingle"), "shingle", "left_semi").groupBy(
-        "shingle", "group_id", "family").agg(F.min("n").alias("least"), F.max("n").alias("most")), "matrix")
-    spans = matrix.groupBy("group_id").agg(F.min("least").alias("least"), F.max("most").alias("most"))
-    met = matrix.select("shingle", F.col("group_id").alias("group_a"), F.col("family").alias("a")).join(
-        matrix.select("shingle", F.col("group_id").alias("group_b"), F.col("family").alias("b")), "shingle").where(
-            "group_a < group_b AND a != b").groupBy("group_a", "group_b", "a", "b").agg(F.count(F.lit(1)).alias("met"))
+    among = Window.partitionBy("shingle")
+    matrix = stored(cells.withColumns({"f": F.min("family").over(among), "g": F.max("family").over(among)}).where(
+        "f < g").groupBy("shingle", "group_id", "family").agg(F.min("n").alias("least"), F.max("n").alias("most")),
+        "matrix")
+    spans = matrix.groupBy("group_id").agg(
+        F.min("least").alias("least"), F.max("most").alias("most"), F.count(F.lit(1)).alias("rows"))
+    sides = matrix.select("shingle", "group_id", "family").join(spans, "group_id")
+    enough = F.least(_least_met("most", "least_b", similarity), _least_met("most_b", "least", similarity))
     candidates = stored(
-        met.join(spans.toDF("group_a", "least_a", "most_a"), "group_a")
-        .join(spans.toDF("group_b", "least_b", "most_b"), "group_b")
-        .where(f"100 * most_a >= {similarity} * least_b AND 100 * most_b >= {similarity} * least_a")
-        .where(F.col("met") > F.least(_least_met("most_a", "least_b", similarity),
-                                      _least_met("most_b", "least_a", similarity)))
-        .select("group_a", "group_b", "a", "b"), "candidates")
+        sides.join(sides.toDF("group_b", "shingle", "family_b", "least_b", "most_b", "rows_b"), "shingle")
+        .where("group_id < group_b AND family != family_b")
+        .where(f"100 * most >= {similarity} * least_b AND 100 * most_b >= {similarity} * least")
+        .where(F.least("rows", "rows_b") > enough)
+        .groupBy("group_id", "group_b", "family", "family_b")
+        .agg(F.count(F.lit(1)).alias("met"), F.first(enough).alias("enough")).where("met > enough")
+        .select(F.col("group_id").alias("group_a"), "group_b", F.col("family").alias("a"), F.col("family_b").alias("b")),
+        "candidates")
 
     # Candidate groups: bound, then open.
     ids = candidates.select(F.explode(F.array("group_a", "group_b")).alias("group_id")).distinct()
