@@ -30,14 +30,14 @@ from pyspark.sql import functions as F
 from basketpairs.llm.tables import table
 
 #: How texts are split before the merges.  White space is Unicode's.
-SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
+SPLIT = (r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-#: Characters of text in a block, at least one text.
-BLOCK_CHARS = 16_000_000
+#: Characters of text in a block, at least one text, and texts that travel in one row.
+BLOCK_CHARS, ROW_TEXTS = 16_000_000, 200
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 _BLOCKS = ("block bigint, part int, words array<string>, places array<int>, codes array<binary>, "
-           "doc_id bigint, pieces binary, n_pieces int")
+           "doc_ids array<bigint>, sizes array<int>, pieces binary")
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -57,49 +57,54 @@ class _Places(dict):
 def _batch(**columns: list) -> pa.RecordBatch:
     n = len(next(iter(columns.values())))
     kinds = {"block": pa.int64(), "part": pa.int32(), "words": pa.list_(pa.string()), "places": pa.list_(pa.int32()),
-             "codes": pa.list_(pa.binary()), "doc_id": pa.int64(), "pieces": pa.binary(), "n_pieces": pa.int32()}
+             "codes": pa.list_(pa.binary()), "doc_ids": pa.list_(pa.int64()), "sizes": pa.list_(pa.int32()),
+             "pieces": pa.binary()}
     return pa.RecordBatch.from_arrays(
         [pa.array(columns.get(c, [None] * n), kind) for c, kind in kinds.items()], list(kinds))
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], parts: int, words: bool) -> Iterator[pa.RecordBatch]:
-    """Rows of each block: its distinct words by part of the corpus vocabulary, or its texts as word positions.
+    """Rows of each block: its distinct words by part of the corpus vocabulary, or its texts as word places.
 
-    A block goes by the number of its first row.
+    A block goes by the number of its first row.  Its most frequent words have
+    the lowest places, which keeps the texts small on their way.
     """
     split = regex.compile(SPLIT).findall
-    block, chars, places = None, 0, _Places()
-
-    def vocabulary() -> pa.RecordBatch:
-        by_part: dict[int, tuple[list, list]] = {}
-        for word, place in places.items():
-            mine = by_part.setdefault(crc32(word.encode()) % parts, ([], []))
-            mine[0].append(word)
-            mine[1].append(place)
-        return _batch(block=[block] * len(by_part), part=list(by_part), words=[x[0] for x in by_part.values()],
-                      places=[x[1] for x in by_part.values()])
+    block, chars, seen, held = None, 0, _Places(), []
+
+    def finished() -> Iterator[pa.RecordBatch]:
+        numbers = np.concatenate([found for _, found in held])
+        by_count = np.argsort(-np.bincount(numbers, minlength=len(seen)), kind="stable")
+        if words:
+            names, by_part = list(seen), {}
+            for place, number in enumerate(by_count.tolist()):
+                mine = by_part.setdefault(crc32(names[number].encode()) % parts, ([], []))
+                mine[0].append(names[number])
+                mine[1].append(place)
+            yield _batch(block=[block] * len(by_part), part=list(by_part), words=[x[0] for x in by_part.values()],
+                         places=[x[1] for x in by_part.values()])
+            return
+        places = np.empty(len(seen), np.uint32)
+        places[by_count] = np.arange(len(seen), dtype=np.uint32)
+        for at in range(0, len(held), ROW_TEXTS):
+            some = held[at:at + ROW_TEXTS]
+            found = places[np.concatenate([x for _, x in some])]
+            planes = np.ascontiguousarray(found.view(np.uint8).reshape(-1, 4).T).tobytes()
+            yield _batch(block=[block], doc_ids=[[x for x, _ in some]], sizes=[[len(x) for _, x in some]],
+                         pieces=[pa.compress(planes, "zstd", asbytes=True) if planes else b""])
 
     for batch in batches:
-        ids, pieces, sizes, blocks = [], [], [], []
         for row, doc_id, text in zip(batch.column("row").to_pylist(), batch.column("doc_id").to_pylist(),
                                      batch.column("text")):
             text = text.as_py() or ""
             if block is None or chars + len(text) > BLOCK_CHARS:
-                if words and places:
-                    yield vocabulary()
-                block, chars, places = row, 0, _Places()
+                if held:
+                    yield from finished()
+                block, chars, seen, held = row, 0, _Places(), []
             chars += len(text)
-            found = np.fromiter(map(places.__getitem__, split(text)), np.uint32)
-            if not words:
-                ids.append(doc_id)
-                blocks.append(block)
-                sizes.append(len(found))
-                pieces.append(pa.compress(np.ascontiguousarray(found.view(np.uint8).reshape(-1, 4).T).tobytes(), "zstd",
-                                          asbytes=True))
-        if not words:
-            yield _batch(block=blocks, doc_id=ids, pieces=pieces, n_pieces=sizes)
-    if words and places:
-        yield vocabulary()
+            held.append((doc_id, np.fromiter(map(seen.__getitem__, split(text)), np.uint32)))
+    if held:
+        yield from finished()
 
 
 def _encoded_words(batches: Iterator[pa.RecordBatch], ranks) -> Iterator[pa.RecordBatch]:
@@ -139,19 +144,24 @@ def _assembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if part is not None:
                 known.append((batch.column("places")[i].values.to_numpy(), batch.column("codes")[i].values))
                 continue
-            if table_of is None:
+            if table_of is None and known:
                 places = np.concatenate([x[0] for x in known] or [np.empty(0, np.int32)])
                 codes = [c for x in known for c in x[1].to_pylist()]
                 lengths = np.fromiter(map(len, codes), np.int64, len(codes)) // 4
                 starts, sizes = np.empty_like(lengths), np.empty_like(lengths)
                 starts[places], sizes[places] = np.cumsum(lengths) - lengths, lengths
                 table_of, known = (np.frombuffer(b"".join(codes), "<u4"), starts, sizes), []
-            n = batch.column("n_pieces")[i].as_py()
-            planes = pa.decompress(batch.column("pieces")[i].as_buffer(), 4 * n, "zstd", asbytes=True) if n else b""
+            counts = batch.column("sizes")[i].values.to_numpy()
+            ids += batch.column("doc_ids")[i].as_py()
+            if table_of is None or not counts.any():
+                tokens += [b""] * len(counts)
+                continue
+            planes = pa.decompress(batch.column("pieces")[i].as_buffer(), 4 * int(counts.sum()), "zstd", asbytes=True)
             found = np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
-            values, starts, sizes = table_of or (np.empty(0, "<u4"), *[np.empty(0, np.int64)] * 2)
-            ids.append(batch.column("doc_id")[i].as_py())
-            tokens.append(_gather(values, starts[found], sizes[found]).tobytes())
+            values, starts, sizes = table_of
+            whole = _gather(values, starts[found], sizes[found]).tobytes()
+            ends = 4 * np.concatenate(([0], np.cumsum(sizes[found])))[np.concatenate(([0], np.cumsum(counts)))]
+            tokens += [whole[a:b] for a, b in zip(ends.tolist(), ends[1:].tolist())]
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(tokens, pa.binary())],
                                          ["doc_id", "token_ids"])
 

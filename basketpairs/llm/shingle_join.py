@@ -178,10 +178,11 @@ def _opened_groups(batches, similarity: int):
 def shingle_components(docs: DataFrame, words: int = WORDS, similarity: int = SIMILARITY) -> DataFrame:
     """Class of similar texts for every row of ``docs`` (``doc_id``, ``text``).
 
-    Returns ``doc_id, text_key, n_shingles, component_id``, one row for each
-    row of ``docs``.  Texts link when ``100 * intersection >= similarity *
+    Returns ``doc_id, text_key, n_shingles, component_id, class_key``, one row
+    for each row of ``docs``.  Texts link when ``100 * intersection >= similarity *
     union`` of their shingle sets; ``component_id`` is the smallest doc_id
-    that links reach.  ``text_key`` is Spark's ``xxhash64`` of the text.
+    that links reach.  ``text_key`` is Spark's ``xxhash64`` of the text, and
+    ``class_key`` tells classes apart even where doc_ids repeat.
 
     A null or empty text, or one of white space alone, has no shingles and is
     its own class.  Repeated rows and rows that share a doc_id are kept, each
@@ -267,7 +268,8 @@ def shingle_components(docs: DataFrame, words: int = WORDS, similarity: int = SI
     smallest = found.where("root IS NOT NULL").groupBy("root").agg(
         F.min("doc_id").alias("component_id"), F.count(F.lit(1)).alias("size")).where("size > 1").drop("size")
     return found.join(smallest, "root", "left").select(
-        "doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.col("root").alias("class_key"))
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
@@ -275,7 +277,8 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns ``doc_id, n_shingles, component_id``.
     """
-    return shingle_components(table(spark, folder, "documents"), words=4, similarity=85).drop("text_key")
+    return shingle_components(table(spark, folder, "documents"), words=4, similarity=85).drop(
+        "text_key", "class_key")
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -285,7 +288,7 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """
     columns = docs.columns
     classes = shingle_components(docs)
-    first = classes.where("n_shingles > 0").groupBy("component_id").agg(
+    first = classes.where("n_shingles > 0").groupBy("class_key").agg(
         F.min(F.struct("doc_id", "text_key")).alias("first")).select("first.*")
     keyed = docs.withColumn("_key", F.xxhash64("text"))
     kept = keyed.join(first.toDF("_id", "_text"), F.expr("doc_id <=> _id AND _key = _text"), "left_semi")
