@@ -36,8 +36,7 @@ SPLIT = (r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}
 BLOCK_CHARS, ROW_TEXTS = 16_000_000, 200
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
-_BLOCKS = ("block bigint, part int, words array<string>, places array<int>, codes array<binary>, "
-           "doc_ids array<bigint>, sizes array<int>, pieces binary")
+_BLOCKS = "block bigint, part int, data binary, doc_ids array<bigint>, sizes array<int>, pieces binary"
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -56,13 +55,25 @@ class _Places(dict):
 
 def _batch(**columns: list) -> pa.RecordBatch:
     n = len(next(iter(columns.values())))
-    kinds = {"block": pa.int64(), "part": pa.int32(), "words": pa.list_(pa.string()), "places": pa.list_(pa.int32()),
-             "codes": pa.list_(pa.binary()), "doc_ids": pa.list_(pa.int64()), "sizes": pa.list_(pa.int32()),
-             "pieces": pa.binary()}
+    kinds = {"block": pa.int64(), "part": pa.int32(), "data": pa.binary(), "doc_ids": pa.list_(pa.int64()),
+             "sizes": pa.list_(pa.int32()), "pieces": pa.binary()}
     return pa.RecordBatch.from_arrays(
         [pa.array(columns.get(c, [None] * n), kind) for c, kind in kinds.items()], list(kinds))
 
 
+def _packed(values: list, places) -> bytes:
+    """Words or their codes with their places in a block, compressed for the shuffle."""
+    batch = pa.RecordBatch.from_arrays([pa.array(values), pa.array(places, pa.int32()) if isinstance(places, list) else places], ["values", "places"])
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(batch)
+    return out.getvalue().to_pybytes()
+
+
+def _unpacked(data: pa.Scalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(data.as_buffer()).read_next_batch()
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], parts: int, words: bool) -> Iterator[pa.RecordBatch]:
     """Rows of each block: its distinct words by part of the corpus vocabulary, or its texts as word places.
 
@@ -81,8 +92,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], parts: int, words: bool) -> Itera
                 mine = by_part.setdefault(crc32(names[number].encode()) % parts, ([], []))
                 mine[0].append(names[number])
                 mine[1].append(place)
-            yield _batch(block=[block] * len(by_part), part=list(by_part), words=[x[0] for x in by_part.values()],
-                         places=[x[1] for x in by_part.values()])
+            yield _batch(block=[block] * len(by_part), part=list(by_part), data=[_packed(*x) for x in by_part.values()])
             return
         places = np.empty(len(seen), np.uint32)
         places[by_count] = np.arange(len(seen), dtype=np.uint32)
@@ -113,17 +123,15 @@ def _encoded_words(batches: Iterator[pa.RecordBatch], ranks) -> Iterator[pa.Reco
                                special_tokens={}).encode_ordinary
     part, known = None, {}
     for batch in batches:
-        for i in range(batch.num_rows):
-            row = batch.slice(i, 1)
-            if (now := row.column("part")[0].as_py()) != part:
+        for block, now, data in zip(*(batch.column(c) for c in ("block", "part", "data"))):
+            if now != part:
                 part, known = now, {}
-            codes = []
-            for word in row.column("words")[0].as_py():
+            words, codes = _unpacked(data), []
+            for word in words.column("values").to_pylist():
                 if (code := known.get(word)) is None:
                     code = known[word] = np.array(encode(word), "<u4").tobytes()
                 codes.append(code)
-            yield _batch(block=row.column("block").to_pylist(), part=[part], places=row.column("places").to_pylist(),
-                         codes=[codes])
+            yield _batch(block=[block.as_py()], part=[now.as_py()], data=[_packed(codes, words.column("places"))])
 
 
 def _gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -142,7 +150,8 @@ def _assembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if now != block:
                 block, known, table_of = now, [], None
             if part is not None:
-                known.append((batch.column("places")[i].values.to_numpy(), batch.column("codes")[i].values))
+                own = _unpacked(batch.column("data")[i])
+                known.append((own.column("places").to_numpy(), own.column("values")))
                 continue
             if table_of is None and known:
                 places = np.concatenate([x[0] for x in known] or [np.empty(0, np.int32)])
