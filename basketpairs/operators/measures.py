@@ -39,7 +39,7 @@ def pair_association_measures(lines: DataFrame) -> DataFrame:
         (F.col("both_orders") / n).cast("double").alias("support"),
         (F.col("both_orders") / F.col("_orders_a")).cast("double").alias("confidence_ab"),
         (F.col("both_orders") / F.col("_orders_b")).cast("double").alias("confidence_ba"),
-        (F.col("both_orders") * n / (F.col("_orders_a") * F.col("_orders_b")))
+        (F.col("both_orders") / F.col("_orders_a") * (n / F.col("_orders_b")))
         .cast("double").alias("lift"),
     )
 

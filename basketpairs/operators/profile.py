@@ -74,8 +74,7 @@ def order_pair_contributions(lines: DataFrame) -> DataFrame:
             ORDER,
             F.col("n_lines").cast("bigint"),
             F.col("n_products").cast("bigint"),
-            ((F.col("n_lines") * F.col("n_lines") - F.col("_sq")) / 2).cast("bigint")
-            .alias("pair_occurrences"),
+            F.expr("(n_lines * n_lines - _sq) div 2").alias("pair_occurrences"),
         )
     )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from basketpairs.sources.exports import (
+    write_quarantine,
     bad_lines,
     lines_of_clean_files,
     parse_lines,
@@ -99,3 +100,14 @@ def test_quarantine_table_is_replaced_per_file(spark, tmp_path):
     write_quarantine(raw, path)
     again = write_quarantine(raw, path).collect()
     assert [(r.file_name, r.line_no, r.line) for r in again] == [("f.csv", 2, "bad")]
+
+
+def test_quarantine_of_clean_and_repaired_files(spark, tmp_path):
+    def lines(*rows):
+        return spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+
+    path = str(tmp_path / "quarantine")
+    assert write_quarantine(lines(("a", 1, "1,2")), path).count() == 0
+    broken = write_quarantine(lines(("a", 1, "1,2"), ("b", 1, "x")), path)
+    assert [(r.file_name, r.line) for r in broken.collect()] == [("b", "x")]
+    assert write_quarantine(lines(("b", 1, "3,4")), path).count() == 0
