@@ -12,6 +12,8 @@ pair of similar texts is lost.
 2. Sets that share a minimum hash are compared with the most copied set among
    them.  Those links tie large families of near copies together at linear
    cost, and connected sets form the groups, cut into parts of bounded size.
+   Where many sets resemble one text without being similar enough to link,
+   they form groups as well, and these are also compared within themselves.
 3. Similar sets must share a shingle among the first few of each, in any
    fixed order.  Shingles that texts of one batch share, such as those of a
    passage found everywhere, come last in that order, so they bring few groups
@@ -29,7 +31,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -46,8 +47,8 @@ from basketpairs.session import stored
 WORDS, SIMILARITY = 5, 80
 #: Minimum hashes that bring sets together in step 2.
 SEEDS = np.array([1, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93], np.uint64)
-#: Sets in a part of a group, on average.
-GROUP_SETS = 16
+#: Sets in a part of a family, on average, and in a part of the sets that merely resemble one text.
+GROUP_SETS, LOOSE_SETS = 16, 64
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -154,24 +155,27 @@ def similar(a: np.ndarray, b: np.ndarray, similarity: int) -> bool:
     return 100 * both >= similarity * (len(a) + len(b) - both)
 
 
-def _linked_sets(batches, similarity: int):
-    """The rows (a, b) whose sets x and y are similar."""
+def _near_sets(batches, similarity: int):
+    """The rows whose sets x and y are at least half as similar as asked, and whether they link."""
     for batch in batches:
-        keep = [similar(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64), similarity)
-                for x, y in zip(batch.column("x"), batch.column("y"))]
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        pairs = [(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64))
+                 for x, y in zip(batch.column("x"), batch.column("y"))]
+        linked = pa.array([similar(x, y, similarity) for x, y in pairs], pa.bool_())
+        near = pa.array([similar(x, y, similarity // 2) for x, y in pairs], pa.bool_())
+        yield batch.select(["a", "b", "copies"]).append_column("linked", linked).filter(near)
 
 
 def _opened_groups(batches, similarity: int):
-    """One link (a, b) for every pair of groups x and y that have similar members."""
+    """Links (a, b) between the families that have similar sets in the groups x and y."""
     for batch in batches:
-        links = []
-        for a, b, xs, ys in zip(*(batch.column(c) for c in ("a", "b", "x", "y"))):
-            xs, ys = ([np.frombuffer(s.as_buffer(), np.uint64) for s in sets] for sets in (xs.values, ys.values))
-            union = np.unique(np.concatenate(ys))
-            opened = (x for x in xs if 100 * _overlap(x, union) >= similarity * len(x))
-            if next(islice((1 for x in opened for y in ys if similar(x, y, similarity)), 1), None):
-                links.append((a.as_py(), b.as_py()))
+        links: set[tuple[int, int]] = set()
+        for groups in zip(batch.column("x"), batch.column("y")):
+            xs, ys = ([(family, np.frombuffer(s.as_buffer(), np.uint64)) for family, s in zip(
+                g.values.field("family").to_pylist(), g.values.field("shingles"))] for g in groups)
+            union = np.unique(np.concatenate([y for _, y in ys]))
+            for a, x in xs:
+                if 100 * _overlap(x, union) >= similarity * len(x):
+                    links.update((a, b) for b, y in ys if a != b and (a, b) not in links and similar(x, y, similarity))
         yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 
 
@@ -210,54 +214,64 @@ def shingle_components(docs: DataFrame, words: int = WORDS, similarity: int = SI
     leaders = seeds.groupBy("seed", "key").agg(
         F.min(F.struct(-F.col("copies"), F.col("set_id"), F.col("n"))).alias("lead"),
         F.count(F.lit(1)).alias("members")).where("members > 1").select(
-            "seed", "key", F.col("lead.set_id").alias("b"), F.col("lead.n").alias("m"))
+            "seed", "key", F.col("lead.set_id").alias("b"), F.col("lead.n").alias("m"),
+                (-F.col("lead.col1")).alias("lead_copies"))
     pairs = stored(seeds.join(leaders, ["seed", "key"]).where(
         f"set_id != b AND 100 * least(n, m) >= {similarity} * greatest(n, m)").select(
-            F.col("set_id").alias("a"), "b").distinct(), "pairs")
+            F.col("set_id").alias("a"), "b", F.col("lead_copies").alias("copies")).distinct(), "pairs")
     members = full_sets(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct())
-    near = pairs.join(members.toDF("a", "x"), "a").join(members.toDF("b", "y"), "b").mapInArrow(
-        partial(_linked_sets, similarity=similarity), "a bigint, b bigint")
-    families = stored(component_roots(near).toDF("set_id", "family"), "families")
-
-    # Groups: single sets, and families in parts of bounded size.
-    parts = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / GROUP_SETS).alias("parts"))
-    grouped = families.join(parts, "family").select(
-        "set_id", "family", F.xxhash64("family", F.pmod("set_id", "parts")).alias("group_id"))
+    near = stored(pairs.join(members.toDF("a", "x"), "a").join(members.toDF("b", "y"), "b").mapInArrow(
+        partial(_near_sets, similarity=similarity), "a bigint, b bigint, copies bigint, linked boolean"), "near")
+    families = stored(component_roots(near.where("linked").select("a", "b")).toDF("set_id", "family"), "families")
+
+    # Groups: single sets, and in parts of bounded size families and the sets that resemble one text.
+    loose = near.where("NOT linked").join(families.select(F.col("set_id").alias("a")), "a", "left_anti").groupBy(
+        F.col("a").alias("set_id")).agg(F.min(F.struct(-F.col("copies"), "b")).alias("lead")).select(
+            "set_id", F.col("set_id").alias("family"), F.col("lead.b").alias("around"), F.lit(True).alias("mixed"))
+    together = families.select(
+        "set_id", "family", F.col("family").alias("around"), F.lit(False).alias("mixed")).unionAll(loose)
+    parts = together.groupBy("around", "mixed").agg(F.count(F.lit(1)).alias("sets")).where(
+        f"NOT mixed OR sets > {GROUP_SETS}").withColumn(
+            "parts", F.ceil(F.col("sets") / F.when(F.col("mixed"), LOOSE_SETS).otherwise(GROUP_SETS)))
+    grouped = stored(together.join(parts, ["around", "mixed"]).select(
+        "set_id", "family", "mixed", F.xxhash64("around", "mixed", F.pmod("set_id", "parts")).alias("group_id")), "grouped")
 
     def with_groups(df: DataFrame) -> DataFrame:
+        """Adds the family and group of each set, and ``kin``: groups of the same kin need no comparison."""
         return df.join(grouped, "set_id", "left").withColumns(
-            {"family": F.coalesce("family", "set_id"), "group_id": F.coalesce("group_id", "set_id")})
+            {"family": F.coalesce("family", "set_id"), "group_id": F.coalesce("group_id", "set_id")}).withColumn(
+                "kin", F.when(F.col("mixed"), F.col("group_id")).otherwise(F.col("family")))
 
     # The matrix: a row for each first shingle and group.
     common = shared(HashFilter(stored(texts.mapInArrow(
         partial(_common_shingles, words=words), "shingle bigint").distinct(), "common"), "shingle"))
     firsts = texts.mapInArrow(partial(_matrix_rows, words=words, similarity=similarity, common=common),
                               "set_id bigint, n bigint, shingles array<bigint>")
-    cells = with_groups(firsts).select(F.explode("shingles").alias("shingle"), "group_id", "family", "n")
+    cells = with_groups(firsts).select(F.explode("shingles").alias("shingle"), "group_id", "family", "kin", "n")
     among = Window.partitionBy("shingle")
     matrix = stored(cells.withColumns({"f": F.min("family").over(among), "g": F.max("family").over(among)}).where(
-        "f < g").groupBy("shingle", "group_id", "family").agg(F.min("n").alias("least"), F.max("n").alias("most")),
+        "f < g").groupBy("shingle", "group_id", "kin").agg(F.min("n").alias("least"), F.max("n").alias("most")),
         "matrix")
     spans = matrix.groupBy("group_id").agg(
         F.min("least").alias("least"), F.max("most").alias("most"), F.count(F.lit(1)).alias("rows"))
-    sides = matrix.select("shingle", "group_id", "family").join(spans, "group_id")
+    sides = matrix.select("shingle", "group_id", "kin").join(spans, "group_id")
     enough = F.least(_least_met("most", "least_b", similarity), _least_met("most_b", "least", similarity))
     candidates = stored(
-        sides.join(sides.toDF("group_b", "shingle", "family_b", "least_b", "most_b", "rows_b"), "shingle")
-        .where("group_id < group_b AND family != family_b")
+        sides.join(sides.toDF("group_b", "shingle", "kin_b", "least_b", "most_b", "rows_b"), "shingle")
+        .where("group_id < group_b AND kin != kin_b")
         .where(f"100 * most >= {similarity} * least_b AND 100 * most_b >= {similarity} * least")
         .where(F.least("rows", "rows_b") > enough)
-        .groupBy("group_id", "group_b", "family", "family_b")
+        .groupBy("group_id", "group_b")
         .agg(F.count(F.lit(1)).alias("met"), F.first(enough).alias("enough")).where("met > enough")
-        .select(F.col("group_id").alias("group_a"), "group_b", F.col("family").alias("a"), F.col("family_b").alias("b")),
-        "candidates")
+        .select(F.col("group_id").alias("group_a"), "group_b")
+        .unionAll(grouped.where("mixed").select("group_id", "group_id").distinct()), "candidates")
 
     # Candidate groups: bound, then open.
     ids = candidates.select(F.explode(F.array("group_a", "group_b")).alias("group_id")).distinct()
     placed = with_groups(sets.select("set_id")).join(ids, "group_id", "left_semi")
-    placed = stored(placed.select("set_id", "group_id"), "placed")
+    placed = stored(placed.select("set_id", "group_id", "family"), "placed")
     groups = full_sets(placed.select("set_id")).join(placed, "set_id").groupBy("group_id").agg(
-        F.collect_list("shingles").alias("sets"))
+        F.collect_list(F.struct("family", "shingles")).alias("sets"))
     across = candidates.join(groups.toDF("group_a", "x"), "group_a").join(groups.toDF("group_b", "y"), "group_b")
     joined = component_roots(across.mapInArrow(partial(_opened_groups, similarity=similarity), "a bigint, b bigint"))
 

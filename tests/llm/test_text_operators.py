@@ -50,20 +50,40 @@ def shingles(text, n):
     return {tuple(words[i:i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
 
 
-@pytest.mark.parametrize("n,similarity", [(4, 85), (5, 80), (2, 50)])
-def test_near_duplicates_match_all_pairs(spark, docs, n, similarity):
-    sets = [shingles(t, n) for _, t in TEXTS]
+def classes(texts, n, similarity):
+    """Rows (doc_id, shingles, smallest doc_id of the class) by comparing all pairs."""
+    sets = [shingles(t, n) for _, t in texts]
     label = list(range(len(sets)))
     for a, b in combinations(range(len(sets)), 2):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= similarity * len(sets[a] | sets[b]):
             label = [label[a] if x == label[b] else x for x in label]
-    ids = [i for i, _ in TEXTS]
+    ids = [i for i, _ in texts]
     expected = Counter()
     for i, s in enumerate(sets):
         others = [ids[j] for j in range(len(ids)) if label[j] == label[i] and ids[j] is not None]
         expected[ids[i], len(s), min(others, default=None)] += 1
+    return expected
+
+
+@pytest.mark.parametrize("n,similarity", [(4, 85), (5, 80), (2, 50)])
+def test_near_duplicates_match_all_pairs(spark, docs, n, similarity):
     got = shingle_join.shingle_components(docs, n, similarity).select("doc_id", "n_shingles", "component_id")
-    assert Counter(map(tuple, got.collect())) == expected
+    assert Counter(map(tuple, got.collect())) == classes(TEXTS, n, similarity)
+
+
+def test_many_texts_that_resemble_one(spark):
+    # Made-up copies of one text with one to five words changed: some link, most only resemble each other.
+    rng = np.random.default_rng(3)
+    texts = [(0, BASE), (1, BASE)]
+    for i in range(2, 220):
+        words = BASE.split()
+        for place in rng.choice(len(words), rng.integers(1, 6), replace=False):
+            words[place] = f"new{rng.integers(3)}"
+        texts.append((i, " ".join(words)))
+    expected = classes(texts, 4, 85)
+    assert 20 < len({component for _, _, component in expected}) < 200
+    got = shingle_join.shingle_components(spark.createDataFrame(texts, "doc_id bigint, text string"), 4, 85)
+    assert Counter(map(tuple, got.select("doc_id", "n_shingles", "component_id").collect())) == expected
 
 
 def test_one_document_of_each_class_stays(spark, docs, no_docs):
