@@ -17,7 +17,7 @@ from basketpairs.operators.pairs import order_lines, pair_counts
 from basketpairs.plans import job as job_plan
 from basketpairs.plans import incremental
 from basketpairs.plans.job import read_complete, read_pair_file, table_job
-from basketpairs.session import fresh_dir
+from basketpairs.session import fresh_dir, stored
 from basketpairs.sources import exports
 
 
@@ -548,9 +548,9 @@ def ingest_order_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Load the export files that pass validation; loading again adds nothing."""
     root = fresh_dir(spark, "ingest")
     raw = read_table(spark, folder, "order_lines_raw")
-    paths = incremental.ingest_exports(spark, raw, root)
     incremental.ingest_exports(spark, raw, root)
-    return incremental.read_ingested(spark, paths["order_lines"])
+    incremental.ingest_exports(spark, raw, root)
+    return incremental.read_ingested(spark, root)
 
 
 INGEST_SQL = VALID_LINE_CTE + """,
@@ -570,9 +570,9 @@ def order_state_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_pair_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge each day's orders into stored pair totals; ends equal to a full recount."""
     root = fresh_dir(spark, "pair-merge")
-    batches = incremental.merge_daily_pair_counts(
+    incremental.merge_daily_pair_counts(
         spark, _lines(spark, folder), read_table(spark, folder, "basket_orders"), root)
-    return incremental.read_pair_totals(spark, batches)
+    return incremental.read_pair_totals(spark, root)
 
 
 # ---------------------------------------------------------------- the graph
@@ -612,13 +612,15 @@ FROM deg LEFT JOIN tri ON tri.p = deg.x"""
 
 def product_triangles(spark: SparkSession, folder: str) -> DataFrame:
     """Per product: neighbours and closed triangles among edges of count >= 5."""
+    # Stored, as the measure reads its edges several times.
     edges = graph.edges_of(pair_counts(_lines(spark, folder)), GRAPH_MIN_COUNT)
-    return graph.triangles(edges)
+    return graph.triangles(stored(edges, "edges"))
 
 
 def product_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """Weighted PageRank of products over all bought-together pairs."""
-    return graph.pagerank(graph.edges_of(pair_counts(_lines(spark, folder)), 1))
+    edges = graph.edges_of(pair_counts(_lines(spark, folder)), 1)
+    return graph.pagerank(stored(edges, "edges"))
 
 
 def product_communities(spark: SparkSession, folder: str) -> DataFrame:
@@ -672,7 +674,7 @@ def basket_completion_model(spark: SparkSession, folder: str) -> DataFrame:
     ``hit`` telling whether the product is in the hidden half.
     """
     train, test = models.split_orders(_lines(spark, folder))
-    model = models.item_neighbors(train, pair_counts(train, distinct=True))
+    model = stored(models.item_neighbors(train, pair_counts(train, distinct=True)), "neighbours")
     given, hidden = models.hide_half(test)
     predicted = models.complete_baskets(given, model, top=5)
     return predicted.join(hidden.withColumn("hit", F.lit(True)), ["order_id", "product_id"], "left") \

@@ -130,6 +130,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6,
         ranks = new
         if delta is None or delta < tol / n:
             break
+    else:
+        raise RuntimeError(f"ranks still change after {max_rounds} rounds")
     arcs.unpersist()
     return ranks.select(PRODUCT, F.col("rank").cast("double"))
 
