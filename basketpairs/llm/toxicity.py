@@ -24,6 +24,8 @@ from basketpairs.session import stored
 
 #: Labelled documents to learn from, words in the vocabulary, documents that a word needs, and folds.
 LABELLED, WORDS, LEAST_DOCS, FOLDS = 20_000, 1 << 15, 5, 3
+#: Parts that the bounded sample is learned in: few, so that a training step is a single small stage.
+PARTS = 4
 #: Probability from which a text belongs to a category.
 CUTOFF = 0.5
 
@@ -74,7 +76,7 @@ def fit(labelled: DataFrame, categories: list[str]) -> Chain | None:
         return None
     vocabulary = CountVectorizer(inputCol="_words", outputCol="_counts", vocabSize=WORDS, binary=True,
                                  minDF=LEAST_DOCS).fit(rows)
-    rows = vocabulary.transform(rows).drop("_words").persist()
+    rows = vocabulary.transform(rows).drop("_words").coalesce(PARTS).persist()
     models = []
     for i, category in enumerate(categories):
         learner = LogisticRegression(featuresCol="_features", labelCol=f"_is_{category}", regParam=0.002,
@@ -84,7 +86,7 @@ def fit(labelled: DataFrame, categories: list[str]) -> Chain | None:
         if i + 1 < len(categories):
             folds = [_with_probability(ready.where(F.col("_fold") == k),
                                        learner.fit(ready.where(F.col("_fold") != k)), category) for k in range(FOLDS)]
-            before, rows = rows, folds[0].unionByName(folds[1]).unionByName(folds[2]).persist()
+            before, rows = rows, folds[0].unionByName(folds[1]).unionByName(folds[2]).coalesce(PARTS).persist()
             rows.count()
             before.unpersist()
     rows.unpersist()
