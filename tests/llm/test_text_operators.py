@@ -200,7 +200,7 @@ def test_page_text():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p") .replace("<p", "") == ""
 
 
-def test_toxicity_chain_on_new_text(spark):
+def test_toxicity_chain_on_new_text(spark, docs):
     # Made-up labels: one word marks a toxic text, another a poor one.
     rng = np.random.default_rng(1)
     rows = []
@@ -213,6 +213,10 @@ def test_toxicity_chain_on_new_text(spark):
     got = toxicity.classify(df.where("doc_id >= 400").select("doc_id", "text"), chain, "toxic").collect()
     assert {r.doc_id for r in got if r.flagged} == {i for i in range(400, 600) if i % 5 == 0}
     assert toxicity.fit(df.limit(0), ["poor", "toxic"]) is None
+    # Odd texts (null, empty, blank, very long) and a column named like a result.
+    odd = docs.selectExpr("*", "'old' AS toxic")
+    assert [r.flagged for r in toxicity.classify(odd, chain, "toxic").collect()] == [False] * len(TEXTS)
+    assert toxicity.classify(odd.limit(0), chain, "toxic").count() == 0
 
 
 def test_licences_and_inheritance(spark):
