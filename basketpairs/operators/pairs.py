@@ -39,6 +39,8 @@ HOT_LINES = 1024
 MAX_BROADCAST_HOT_ORDERS = 2_000_000
 #: Salt width for tagging hot orders when their list is too large to broadcast.
 TAG_SALTS = 32
+#: Copies of a repeated pair that are made at a time.
+REPEAT_RUN = 65_536
 
 
 def order_lines(df: DataFrame, order_col: str = ORDER, product_col: str = PRODUCT,
@@ -125,11 +127,18 @@ def tag_hot_orders(lines: DataFrame, hot: DataFrame, n_hot: int, order_keys: lis
     """Attach ``_blocks`` (NULL for ordinary orders) to every line."""
     if n_hot <= max_broadcast:
         return lines.join(F.broadcast(hot), order_keys, "left")
-    # Too many hot orders to broadcast: join on (order, salt) so that a hot
-    # order's lines spread over TAG_SALTS partitions instead of one.
+    return _join_salted(lines, hot, order_keys, "left")
+
+
+def _join_salted(lines: DataFrame, per_order: DataFrame, order_keys: list[str], how: str) -> DataFrame:
+    """Join lines to one row per order on (order, salt).
+
+    For lists too large to broadcast: a hot order's lines spread over
+    ``TAG_SALTS`` partitions instead of one.
+    """
     salted_lines = lines.withColumn("_salt", F.pmod(F.xxhash64(PRODUCT), F.lit(TAG_SALTS)))
-    salted_hot = hot.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(TAG_SALTS - 1))))
-    return salted_lines.join(salted_hot, order_keys + ["_salt"], "left").drop("_salt")
+    copies = per_order.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(TAG_SALTS - 1))))
+    return salted_lines.join(copies, order_keys + ["_salt"], how).drop("_salt")
 
 
 def _ordinary_pairs(lines: DataFrame, okeys: list[str], orders: DataFrame | None,
@@ -215,13 +224,12 @@ def pair_weights(lines: DataFrame, *, order_keys: Sequence[str] = (ORDER,),
     heavy_lines = tagged.where(F.col("_blocks").isNotNull())
     if orders is not None:
         attrs = [c for c in orders.columns if c not in okeys]
-        hot_attrs = hot.select(*okeys)
-        if n_hot <= max_broadcast_hot_orders:
-            hot_attrs = F.broadcast(hot_attrs)
-        hot_attrs = hot_attrs.join(orders, okeys)
+        heavy_lines = heavy_lines.drop(*attrs)
         if n_hot <= max_broadcast_hot_orders:
-            hot_attrs = F.broadcast(hot_attrs)
-        heavy_lines = heavy_lines.drop(*attrs).join(hot_attrs, okeys)
+            hot_attrs = F.broadcast(hot.select(*okeys)).join(orders, okeys)
+            heavy_lines = heavy_lines.join(F.broadcast(hot_attrs), okeys)
+        else:
+            heavy_lines = _join_salted(heavy_lines, hot.select(*okeys).join(orders, okeys), okeys, "inner")
     group = _unique(okeys + carry)
     heavy = _hot_pairs(heavy_lines, group, carry, distinct)
     return ordinary.unionByName(heavy)
@@ -252,11 +260,11 @@ def pair_occurrences(lines: DataFrame, hot_lines: int = HOT_LINES) -> DataFrame:
 
     ``(order_id, product_a, product_b)``; ``m`` lines of ``p`` and ``n`` of
     ``q`` give ``m * n`` identical rows.  Hot orders are expanded in blocks
-    like :func:`pair_counts`, then their weighted rows are repeated.
+    like :func:`pair_counts`, then their weighted rows are repeated, in runs of
+    at most ``REPEAT_RUN`` so that no array grows with a count.
     """
     weighted = pair_weights(lines, carry=[ORDER], hot_lines=hot_lines)
-    return weighted.select(
-        ORDER, "product_a", "product_b",
-        F.explode(F.when(F.col("weight") == 1, F.array(F.lit(1)))
-                  .otherwise(F.array_repeat(F.lit(1), F.col("weight").cast("int")))).alias("_r"),
-    ).drop("_r")
+    runs = weighted.withColumn("_from", F.explode(F.expr(f"sequence(1L, weight, {REPEAT_RUN}L)")))
+    run = F.least(F.lit(REPEAT_RUN), F.col("weight") - F.col("_from") + 1).cast("int")
+    return runs.select(ORDER, "product_a", "product_b",
+                       F.explode(F.array_repeat(F.lit(1), run)).alias("_r")).drop("_r")

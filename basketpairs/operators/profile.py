@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from basketpairs.operators.joins import broadcast_if_small
-from basketpairs.operators.pairs import ORDER, PRODUCT, order_lines, pair_counts
+from basketpairs.operators.pairs import ORDER, PRODUCT, both_ways, order_lines, pair_counts
 
 
 def order_lines_profile(raw: DataFrame, order_col: str = ORDER,
@@ -130,9 +130,7 @@ def product_skew_report(lines: DataFrame, top: int = 20) -> DataFrame:
     ranked = per_product.orderBy(F.col("line_count").desc(), F.col(PRODUCT).asc()).limit(top)
     ranked = ranked.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.col("line_count").desc(), F.col(PRODUCT).asc())))
-    pairs = pair_counts(lines, distinct=True)
-    sides = pairs.select(F.col("product_a").alias(PRODUCT)).unionAll(
-        pairs.select(F.col("product_b").alias(PRODUCT)))
+    sides = both_ways(pair_counts(lines, distinct=True), PRODUCT, "partner")
     partners = (sides.join(F.broadcast(ranked.select(PRODUCT)), PRODUCT)
                 .groupBy(PRODUCT).agg(F.count(F.lit(1)).alias("partner_count")))
     return (
