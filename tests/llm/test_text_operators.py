@@ -6,6 +6,7 @@ import hashlib
 import os
 import re
 from collections import Counter
+from importlib.resources import files as resources
 from itertools import combinations
 
 import numpy as np
@@ -226,3 +227,29 @@ def test_licences_and_inheritance(spark):
         spark.createDataFrame(rows, "path string, text string")).collect()}
     assert got == {"a/LICENSE": ("MIT", None), "a/b/c/code.py": ("MIT", "a"), "top.py": (None, None),
                    "a/b/own.py": ("Apache-2.0", None), None: (None, None), "z/q.py": (None, None)}
+
+
+def test_licence_texts_headers_and_tags(spark):
+    text = {x.name: x.read_text() for x in resources("basketpairs.llm").joinpath("licence_texts").iterdir()}
+    apache = next(x for i, x in licences.HEADERS if i == "Apache-2.0")
+    later = next(x for i, x in licences.HEADERS if i == "GPL-2.0-or-later")
+    # Made-up files; the terms of "Acme" belong to no known licence.
+    files = {
+        "LICENSE": ("Copyright (c) 2020 A. Body\n\n" + text["MIT.txt"].split("\n", 2)[2], "MIT"),
+        "code.py": ("import os", "MIT"), "go.go": ("// Use of this source code is governed by a BSD-style\n"
+                                                  "// license that can be found in the LICENSE file.\npackage x", "MIT"),
+        "nc.txt": ("words\nLicensed under CC BY-NC 4.0.\nmore words", "CC-BY-NC-4.0"),
+        "tag.c": ("/* SPDX-License-Identifier: GPL-2.0-only WITH Linux-syscall-note */\nint x;",
+                  "GPL-2.0-only WITH Linux-syscall-note"),
+        "title.txt": ("BSD 3-Clause License", "BSD-3-Clause"), "two/COPYING": (text["GPL-2.0-only.txt"], "GPL-2.0-only"),
+        "three/COPYING": (text["GPL-3.0-only.txt"], "GPL-3.0-only"), "bsd/LICENSE": (text["BSD-2-Clause.txt"], "BSD-2-Clause"),
+        "affero/COPYING": (text["GPL-3.0-only.txt"].replace("GNU GENERAL", "GNU AFFERO GENERAL"), "AGPL-3.0-only"),
+        "lesser/COPYING": (text["LGPL-3.0-only.txt"], "LGPL-3.0-only"), "mpl/LICENSE": (text["MPL-2.0.txt"], "MPL-2.0"),
+        "apache.js": ("/*\n" + "".join(f" * {x.strip()}\n" for x in apache.split("\n")) + " */\nvar x;", "Apache-2.0"),
+        "later.sh": ("".join(f"# {x.strip()}\n" for x in later.split("\n")) + "echo", "GPL-2.0-or-later"),
+        "acme.py": ("# Distributed under the terms of the\n# Acme Private License.", None),
+        "acme/LICENSE": ("Acme Private License Agreement. You may not copy this.", None), "acme/code.py": ("x = 1", None),
+    }
+    got = {r.path: r.licence for r in licences.scan(spark.createDataFrame(
+        [(path, text) for path, (text, _) in files.items()], "path string, text string")).collect()}
+    assert got == {path: licence for path, (_, licence) in files.items()}
