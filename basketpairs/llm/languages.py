@@ -133,11 +133,19 @@ class LanguageModel:
 
 def train(labelled: DataFrame) -> LanguageModel | None:
     """The model of ``labelled`` (``text``, ``lang``); None without usable rows."""
-    texts = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select(
-        "lang", F.substring("text", 1, TEXT_CHARS).alias("text"), F.xxhash64("text").alias("key"))
-    first = texts.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("key", "text")))
-    rows = first.where(F.col("n") <= 4 * SAMPLE_CHARS // TEXT_CHARS).orderBy("lang", "n").toPandas()
-    samples = {lang: " ".join(dict.fromkeys(own["text"]))[:SAMPLE_CHARS] for lang, own in rows.groupby("lang")}
+    texts = labelled.where("lang IS NOT NULL").select("lang", F.substring("text", 1, TEXT_CHARS).alias("text")).where(
+        F.col("text").rlike(r"\p{L}")).withColumn("key", F.xxhash64("text")).withColumn("part", F.expr("shiftright(key, 52)"))
+    # Lengths by range of hashes tell how far the sample reaches; copies count once.
+    sizes = texts.groupBy("lang", "part", "key").agg(F.max(F.length("text")).alias("size")).groupBy("lang", "part").agg(
+        F.sum("size").alias("size"))
+    before = Window.partitionBy("lang").rowsBetween(Window.unboundedPreceding, -1)
+    reach = sizes.withColumn("before", F.sum("size").over(before.orderBy("part"))).where(
+        F.coalesce("before", F.lit(0)) < SAMPLE_CHARS).groupBy("lang").agg(F.max("part").alias("last"))
+    # One row for each language, and the model holds them all.
+    first = texts.join(F.broadcast(reach), "lang").where("part <= last").dropDuplicates(["lang", "key"]).withColumn(
+        "before", F.sum(F.length("text")).over(before.orderBy("key")))
+    rows = first.where(F.coalesce("before", F.lit(0)) < SAMPLE_CHARS).orderBy("lang", "key").select("lang", "text").toPandas()
+    samples = {lang: " ".join(own["text"])[:SAMPLE_CHARS] for lang, own in rows.groupby("lang")}
     samples = {lang: text for lang, text in samples.items() if _normalised(text).strip()}
     return LanguageModel(samples) if samples else None
 

@@ -143,6 +143,18 @@ def test_languages_on_held_out_text(spark, no_docs):
     assert languages.train(no_docs) is None
 
 
+def test_language_sample_counts_copies_once(spark, monkeypatch):
+    # Made-up words: one text has very many copies, the others are very short.
+    learned = {}
+    monkeypatch.setattr(languages, "LanguageModel", learned.update)
+    rows = [(f"copy{'abcdefghij'[i]}", "xx") for i in range(10) for _ in range(300)] + [(f"short {i}", "xx") for i in range(900)]
+    languages.train(spark.createDataFrame(rows, "text string, lang string"))
+    assert sorted(learned["xx"].replace("short ", "short").split()) == sorted({text.replace(" ", "") for text, _ in rows})
+    long = [(f"{i} " + "word " * 390, "xx") for i in range(100)]
+    languages.train(spark.createDataFrame(long, "text string, lang string"))
+    assert len(learned["xx"]) == languages.SAMPLE_CHARS
+
+
 def test_personal_data_by_pattern(spark):
     # Made-up addresses and numbers.
     rows = [(1, "write to a.b@mail.example.com, now"), (2, "10.0.0.256 and 010.1.2.3"), (3, "4111 1111 1111 1111 \U0001f600 4111"),
