@@ -30,8 +30,10 @@ SAMPLE_CHARS, TEXT_CHARS = 40_000, 2_000
 ALPHABET = 250
 #: Texts are parsed in stretches of this many characters, side by side.
 STRETCH = 512
-#: Prediction for texts without letters, and the least score that a filter accepts.
-UNKNOWN, LEAST_SCORE = "und", 0.5
+#: Prediction for texts without letters and for those that no language fits.
+UNKNOWN = "und"
+#: A language fits if its phrases have at least this many characters on average.
+LEAST_PHRASE = 2
 
 
 def _normalised(text: str) -> str:
@@ -121,12 +123,17 @@ class LanguageModel:
         return found
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-        """The language of each text and a score from 0 to 1; ``und`` and 0 without letters."""
+        """The language of each text and a score from 0 to 1; ``und`` and 0 if none fits.
+
+        The score tells how far the best language is ahead of the others; how
+        well it fits is told by the length of its phrases alone.
+        """
         clean = [_normalised(x or "") for x in texts]
         counts = self.phrases(clean)
         weight = np.exp(np.minimum(0, counts.min(1, keepdims=True) - counts))
         best = counts.argmin(1)
-        known = np.array([bool(x.strip()) for x in clean], bool)
+        # The first phrase is free, so that a short word is not judged by its edges.
+        known = np.array([bool(x.strip()) and LEAST_PHRASE * (n - 1) < len(x) for x, n in zip(clean, counts.min(1))], bool)
         return ([self.languages[b] if k else UNKNOWN for b, k in zip(best, known)],
                 np.where(known, 1 / weight.sum(1), 0.0))
 
@@ -165,8 +172,8 @@ def _predicted(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBa
 def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, from the column ``text`` alone.
 
-    A null text, or one without a letter, is ``und`` with score 0, and so is
-    every text if there is no model.  ``docs`` may have any other columns but
+    A null text, one without a letter and one that no language fits are
+    ``und`` with score 0, and so is every text if there is no model.  ``docs`` may have any other columns but
     those two.  Ties go to the language first by name.
     """
     schema = StructType([*docs.schema.fields, StructField("lang_pred", StringType()),
@@ -187,7 +194,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def with_known_language(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents whose language cannot be told."""
+    """``docs`` without the documents that no known language fits.
+
+    A text that fits several languages about as well stays.
+    """
     model = train(docs.where(~held_out()))
     columns = [F.col(c) for c in docs.columns]
-    return identify(docs, model).where(F.col("score") >= LEAST_SCORE).select(columns)
+    return identify(docs, model).where(F.col("lang_pred") != UNKNOWN).select(columns)

@@ -155,6 +155,16 @@ def test_language_sample_counts_copies_once(spark, monkeypatch):
     assert len(learned["xx"]) == languages.SAMPLE_CHARS
 
 
+def test_texts_of_close_languages_stay(spark):
+    # Made-up labels: four languages share all their words, so none is ahead.
+    words = "this is a short and ordinary text of common words"
+    rows = [(4 * i, words, lang) for i in range(1, 9) for lang in ("aa", "bb", "cc", "dd")]
+    rows += [(1001, "This.", None), (1002, "Ordinary words", None), (1003, "你好世界", None), (1004, "12 !", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    kept = languages.with_known_language(docs)
+    assert {r.doc_id for r in kept.collect()} == {r[0] for r in rows} - {1003, 1004}
+
+
 def test_personal_data_by_pattern(spark):
     # Made-up addresses and numbers.
     rows = [(1, "write to a.b@mail.example.com, now"), (2, "10.0.0.256 and 010.1.2.3"), (3, "4111 1111 1111 1111 \U0001f600 4111"),
