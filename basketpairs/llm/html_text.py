@@ -4,7 +4,8 @@ Article text lies under few tag paths and is long and well punctuated; menus
 and notices are short.  For every path from the root to a block, the length
 and the punctuation of its texts are averaged over the blocks that share it.
 Both ratios are smoothed over the page's order and multiplied; blocks above
-the mean mark the content.  The smallest element around them is the article.
+the mean mark the content.  The ``<article>`` or ``<main>`` that holds most of
+it is the article, or else the smallest element around it.
 Its short blocks, such as headings, belong to it too, unless they lie in a part
 that is marked as something else, such as a menu, an advert or comments.
 """
@@ -126,18 +127,18 @@ def main_text(html: str | None) -> str:
     points = {p: sum(len(_PUNCTUATION.findall(t)) for t in texts) / len(texts) for p, texts in by_path.items()}
     ratios = [a * (1 + b) for a, b in zip(_smoothed([length[b[1]] for b in blocks]),
                                           _smoothed([points[b[1]] for b in blocks]))]
-    least = sum(ratios) / len(ratios)
+    least = sum(ratios) / len(ratios) * (1 - 1e-9)
     content = [b for b, ratio in zip(blocks, ratios) if ratio >= least]
     weight: dict[int, int] = defaultdict(int)
     named: dict[int, int] = {}
-    for text, path, around, _ in blocks:
+    for text, path, around, _ in content:
         for depth, (tag, number) in enumerate(zip(path, around)):
             weight[number] += len(text)
             if tag in MAIN_TAGS:
                 named[number] = depth
-    half = [n for n in named if 2 * weight[n] >= weight[0]]
-    if half:
-        article = max(half, key=lambda n: named[n])
+    most = [n for n in named if 2 * weight[n] > weight[0]]
+    if most:
+        article = max(most, key=lambda n: named[n])
     else:
         shared = set.intersection(*(set(b[2][:-1] or b[2]) for b in content))
         article = max(shared)

@@ -275,3 +275,10 @@ def test_licence_texts_headers_and_tags(spark):
     got = {r.path: r.licence for r in licences.scan(spark.createDataFrame(
         [(path, text) for path, (text, _) in files.items()], "path string, text string")).collect()}
     assert got == {path: licence for path, (_, licence) in files.items()}
+
+
+def test_path_ratios_choose_the_article_element():
+    teasers = "".join(f"<li><a>Read part {i} now</a>" for i in range(40))
+    story = "".join(f"<p>Sentence {i} of the story, long enough to read, and with commas, too.</p>" for i in range(8))
+    text = html_text.main_text(f"<body><article><ul>{teasers}</ul></article><div>{story}</div></body>")
+    assert text.startswith("Sentence 0") and text.count("\n") == 7
