@@ -5,9 +5,10 @@ and notices are short.  For every path from the root to a block, the length
 and the punctuation of its texts are averaged over the blocks that share it.
 Both ratios are smoothed over the page's order and multiplied; blocks above
 the mean mark the content.  The ``<article>`` or ``<main>`` that holds most of
-it is the article, or else the smallest element around it.
-Its short blocks, such as headings, belong to it too, unless they lie in a part
-that is marked as something else, such as a menu, an advert or comments.
+it is the article, or else the smallest element around it.  Its short blocks,
+such as headings, belong to it too, unless they lie in a part that is marked as
+something else, such as a menu, an advert or comments.  A mark does not count
+on an element that holds most of the content: pages name their layout, too.
 """
 
 from __future__ import annotations
@@ -37,15 +38,21 @@ OTHER_NAMES = frozenset("ad ads advert advertisement advertising sponsor sponsor
                         "consent gdpr notice alert popup modal overlay newsletter subscribe signup login sidebar widget "
                         "related recommended share sharing social comment comments disqus reply replies respond "
                         "breadcrumb breadcrumbs menu nav navigation navbar footer masthead toolbar pagination".split())
+#: Those that may outweigh the article on its own page.
+REPLY_NAMES = frozenset("comment comments disqus reply replies respond".split())
 MAIN_TAGS = frozenset(["article", "main"])
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 
 
-def _blocks(html: str) -> Iterator[tuple[str, tuple[str, ...], tuple[int, ...], bool]]:
-    """Text, tag path, elements around it (numbered) and whether it is marked as other, for each block."""
+def _blocks(html: str, replies: set[int]) -> Iterator[tuple[str, tuple[str, ...], tuple[int, ...], tuple[int, ...]]]:
+    """Text, tag path, elements around it (numbered) and those marked as other, for each block.
+
+    Elements that are other by their tag have negative numbers there.  Marked
+    elements that are named as replies are added to ``replies``.
+    """
     tags: list[str] = ["#"]
     numbers: list[int] = [0]
-    other: list[bool] = [False]
+    other: list[tuple[int, ...]] = [()]
     text: list[str] = []
     count, at = 0, 0
 
@@ -67,10 +74,10 @@ def _blocks(html: str) -> Iterator[tuple[str, tuple[str, ...], tuple[int, ...],
         if name in INLINE:
             if name in ("br", "td", "th"):
                 text.append(" ")
-            if not other[-1] and not found[1] and _is_other(name, found[3]):
-                yield from block()
-            else:
+            # Only marked ones are elements of their own, with those of the same name inside them.
+            if name in VOID or not (name in tags or not found[1] and _is_other(name, found[3])):
                 continue
+            yield from block()
         else:
             yield from block()
         if found[1]:
@@ -93,17 +100,25 @@ def _blocks(html: str) -> Iterator[tuple[str, tuple[str, ...], tuple[int, ...],
         tags.append(name)
         numbers.append(count)
         page_header = name == "header" and not MAIN_TAGS.intersection(tags)
-        other.append(other[-1] or page_header or _is_other(name, found[3]))
+        marked = page_header or _is_other(name, found[3])
+        # A form may hold a whole page.
+        by_tag = page_header or name in OTHER_TAGS and name != "form"
+        other.append((*other[-1], -count if by_tag else count) if marked else other[-1])
+        if marked and not REPLY_NAMES.isdisjoint(_names(found[3])):
+            replies.add(count)
     yield from block()
 
 
+def _names(attributes: str) -> list[str]:
+    return re.split(r"[^a-z]+", " ".join("".join(x) for x in _NAMES.findall(attributes)).lower())
+
+
 def _is_other(name: str, attributes: str) -> bool:
     if name in OTHER_TAGS:
         return True
     if name in ("body", "html", *MAIN_TAGS) and "comment" not in attributes:
         return False
-    names = " ".join("".join(x) for x in _NAMES.findall(attributes)).lower()
-    return not OTHER_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+    return not OTHER_NAMES.isdisjoint(_names(attributes))
 
 
 def _smoothed(values: list[float]) -> list[float]:
@@ -111,15 +126,8 @@ def _smoothed(values: list[float]) -> list[float]:
     return [(a + 2 * b + c) / 4 for a, b, c in zip(padded, padded[1:], padded[2:])]
 
 
-def main_text(html: str | None) -> str:
-    """The blocks of the article, one to a line; empty if there is none.
-
-    Character references are decoded and white space within a block becomes
-    one space.  Nothing of the article is cut.
-    """
-    blocks = [b for b in _blocks(html or "") if not b[3]]
-    if not blocks:
-        return ""
+def _content(blocks: list[tuple]) -> list[tuple]:
+    """The blocks whose smoothed and fused path ratios are above the mean."""
     by_path: dict[tuple[str, ...], list[str]] = defaultdict(list)
     for text, path, _, _ in blocks:
         by_path[path].append(text)
@@ -128,7 +136,42 @@ def main_text(html: str | None) -> str:
     ratios = [a * (1 + b) for a, b in zip(_smoothed([length[b[1]] for b in blocks]),
                                           _smoothed([points[b[1]] for b in blocks]))]
     least = sum(ratios) / len(ratios) * (1 - 1e-9)
-    content = [b for b, ratio in zip(blocks, ratios) if ratio >= least]
+    return [b for b, ratio in zip(blocks, ratios) if ratio >= least]
+
+
+def _without_other(blocks: list[tuple], replies: set[int]) -> list[tuple]:
+    """``blocks`` without those in marked elements, except marks on what holds most of the content."""
+    if not any(b[3] for b in blocks):
+        return blocks
+    content = _content(blocks)
+    inside: dict[int, int] = defaultdict(int)
+    for text, _, _, marks in content:
+        for number in marks:
+            inside[number] += len(text)
+    total = sum(len(b[0]) for b in content)
+    # An article elsewhere on the page is the article, however short.
+    mains: dict[int, set[int]] = defaultdict(set)
+    for _, path, around, marks in blocks:
+        for number in marks or (0,):
+            mains[number].update(n for tag, n in zip(path, around) if tag in MAIN_TAGS)
+    layout = {n for n, size in inside.items() if n > 0 and 2 * size > total and mains[0] <= mains[n]}
+    # Long replies are still replies if there is anything else to read.
+    if any(not layout.issuperset(b[3]) or not replies.intersection(b[3]) for b in blocks if not set(b[3]) - layout):
+        layout -= replies
+    return [b for b in blocks if layout.issuperset(b[3])]
+
+
+def main_text(html: str | None) -> str:
+    """The blocks of the article, one to a line; empty if there is none.
+
+    Character references are decoded and white space within a block becomes
+    one space.  Nothing of the article is cut.
+    """
+    replies: set[int] = set()
+    blocks = _without_other(list(_blocks(html or "", replies)), replies)
+    if not blocks:
+        return ""
+    content = _content(blocks)
     weight: dict[int, int] = defaultdict(int)
     named: dict[int, int] = {}
     for text, path, around, _ in content:
@@ -140,8 +183,7 @@ def main_text(html: str | None) -> str:
     if most:
         article = max(most, key=lambda n: named[n])
     else:
-        shared = set.intersection(*(set(b[2][:-1] or b[2]) for b in content))
-        article = max(shared)
+        article = max(set.intersection(*(set(b[2][:-1] or b[2]) for b in content)))
     return "\n".join(text for text, _, around, _ in blocks if article in around)
 
 

@@ -282,3 +282,16 @@ def test_path_ratios_choose_the_article_element():
     story = "".join(f"<p>Sentence {i} of the story, long enough to read, and with commas, too.</p>" for i in range(8))
     text = html_text.main_text(f"<body><article><ul>{teasers}</ul></article><div>{story}</div></body>")
     assert text.startswith("Sentence 0") and text.count("\n") == 7
+
+
+@pytest.mark.parametrize("page", [
+    '<div class="layout has-sidebar"><h1>T</h1>{0}<div class="sidebar">Menu</div></div><footer>Bye</footer>',
+    '<nav>Home</nav><div class="post share-enabled"><h1>T</h1>{0}<div class="share">Send</div></div>',
+    '<form id="page"><div class="menu">Home</div><div><h1>T</h1>{0}</div></form>',
+    '<main class="comments-open"><h1>T</h1>{0}</main>',
+    '<article><h1>T</h1>{0}</article><div class="comments">{0}{0}{0}</div>',
+    '<div><h1>T</h1>{0}</div><div class="comments">{0}{0}{0}</div>',
+])
+def test_names_of_the_layout_do_not_hide_the_article(page):
+    lines = ["A long first sentence, of the article, with words.", "A second one, also long enough, to read."]
+    assert html_text.main_text(f"<body>{page.format(''.join(f'<p>{x}</p>' for x in lines))}</body>") == "\n".join(["T", *lines])
