@@ -7,8 +7,9 @@ over the corpus.  At 1 the term is only ever seen with that value.  Terms over
 a threshold are generalised in the documents that hold the value, terms over a
 higher one are removed.
 
-A copied passage is no evidence: a term counts only if it occurs with the
-value in several wordings, none of which makes up more than half of the cases.
+A copied passage is no evidence, neither for a term nor against it: equal texts
+count once, and a term counts only if it occurs with the value in several
+wordings that are no edited copies of the most common one.
 
 Built from DataFrame functions alone.
 """
@@ -73,8 +74,8 @@ def _located(text: Column, pattern: Column, found: Column, kind: int) -> Column:
 
 
 def base_spans(docs: DataFrame) -> DataFrame:
-    """``doc_id, row_key, spans`` of the rows of ``docs``: values found by pattern, by start, then kind."""
-    found = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"), *(
+    """``doc_id, row_key, text_key, spans`` of the rows of ``docs``: values found by pattern, by start, then kind."""
+    found = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"), F.xxhash64("text").alias("text_key"), *(
         F.when(F.col("text").contains({"email": "@", "phone": "+", "ip": "."}.get(kind, "")),
                F.regexp_extract_all("text", F.lit(pattern), F.lit(0))).alias(kind)
         for kind, pattern in PATTERNS.items()))
@@ -82,44 +83,49 @@ def base_spans(docs: DataFrame) -> DataFrame:
     spans = [F.when(F.size(kind) > 0, F.filter(_located(F.col("text"), F.lit(pattern), F.col(kind), i),
                                                _valid(kind))).otherwise(none)
              for i, (kind, pattern) in enumerate(PATTERNS.items())]
-    return found.select("doc_id", "row_key", F.array_sort(F.concat(*spans)).alias("spans"))
+    return found.select("doc_id", "row_key", "text_key", F.array_sort(F.concat(*spans)).alias("spans"))
 
 
 def revealing_terms(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """``row_key, term, disclosure``: terms that reveal a protected value of the document.
 
     Words of three or more letters or digits are terms.  Shares are of
-    documents; a value or term counts once for each.
+    different texts; a value or term counts once for each.
     """
-    total = F.lit(float(max(1, spans.count())))
-    values = spans.where("size(spans) > 0").select("row_key", F.explode("spans").alias("s")).select(
-        "row_key", "s.start", "s.end", F.xxhash64("s.kind", "s.value").alias("value"))
+    total = F.lit(float(max(1, spans.select("text_key").distinct().count())))
+    values = spans.where("size(spans) > 0").select("row_key", "text_key", F.explode("spans").alias("s")).select(
+        "row_key", "text_key", "s.start", "s.end", F.xxhash64("s.kind", "s.value").alias("value"))
     # Only values of several documents can show a pattern.
-    often = values.groupBy("value").agg(F.countDistinct("row_key").alias("holders")).where(f"holders >= {WORDINGS}")
+    often = values.groupBy("value").agg(F.countDistinct("text_key").alias("holders")).where(f"holders >= {WORDINGS}")
     values = stored(values.join(often, "value"), "values")
     around = docs.withColumn("row_key", F.xxhash64("doc_id", "text")).join(values, "row_key").select(
-        "row_key", "value", "holders", F.regexp_extract_all(F.lower(F.concat_ws(
+        "text_key", "value", "holders", F.regexp_extract_all(F.lower(F.concat_ws(
             " ", F.expr(f"substring(text, greatest(1, start + 1 - {NEAR}), least(start, {NEAR}))"),
             F.expr(f"substring(text, end + 1, {NEAR})"))), F.lit(r"[\p{L}\p{N}]{3,}"), F.lit(0)).alias("words"))
-    near = around.select("row_key", "value", "holders", "words", F.posexplode("words").alias("i", "term")).select(
-        "row_key", "value", "holders", "term",
-        F.expr("xxhash64(get(words, i - 1), get(words, i + 1))").alias("wording")).distinct()
-    near = stored(near, "near")
-    together = near.groupBy("value", "holders", "term", "wording").agg(F.count(F.lit(1)).alias("n")).groupBy(
-        "value", "holders", "term").agg(F.sum("n").alias("both"), F.max("n").alias("most"),
-                                        F.count(F.lit(1)).alias("wordings")).where(
-            f"wordings >= {WORDINGS} AND 2 * most <= both")
+    beside = F.array(*(F.expr(f"nullif(xxhash64(get(words, i + {n})), xxhash64(cast(null AS string)))") for n in (-2, -1, 1, 2)))
+    near = stored(around.select("text_key", "value", "holders", "words", F.posexplode("words").alias("i", "term")).select(
+        "text_key", "value", "holders", "term", beside.alias("wording")).distinct(), "near")
+    wordings = near.groupBy("value", "term", "wording").agg(F.count(F.lit(1)).alias("n"))
+    usual = wordings.groupBy("value", "term").agg(F.max(F.struct("n", "wording")).alias("usual"))
+    # An edited copy still shares most of the words beside the term.
+    others = wordings.join(usual, ["value", "term"]).where(
+        "4 * size(filter(zip_with(wording, usual.wording, (a, b) -> a = b), x -> x))"
+        " <= size(filter(zip_with(wording, usual.wording, (a, b) -> coalesce(a, b)), x -> x IS NOT NULL))").groupBy("value", "term").agg(
+            F.count(F.lit(1)).alias("others")).where(f"others >= {WORDINGS - 1}")
+    together = near.groupBy("value", "holders", "term").agg(F.countDistinct("text_key").alias("both")).join(
+        others, ["value", "term"])
 
     def disclosure(both: str, holders: str, found: str) -> Column:
         return F.log(F.col(both) * total / (F.col(holders) * F.col(found))) / F.log((total + 1) / F.col(holders))
 
     # A term's documents near values bound its documents overall.
-    seen = near.groupBy("term").agg(F.countDistinct("row_key").alias("seen"))
+    seen = near.groupBy("term").agg(F.countDistinct("text_key").alias("seen"))
     candidates = stored(together.join(seen, "term").where(disclosure("both", "holders", "seen") >= GENERALISE),
                         "candidates")
-    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(
+    words = docs.select(F.xxhash64("text").alias("text_key"), F.explode(F.array_distinct(F.regexp_extract_all(
         F.lower("text"), F.lit(r"[\p{L}\p{N}]{3,}"), F.lit(0)))).alias("term"))
-    counts = words.join(candidates.select("term").distinct(), "term").groupBy("term").agg(F.count(F.lit(1)).alias("found"))
+    counts = words.join(candidates.select("term").distinct(), "term").groupBy("term").agg(
+        F.countDistinct("text_key").alias("found"))
     revealing = candidates.join(counts, "term").withColumn(
         "disclosure", disclosure("both", "holders", "found")).where(F.col("disclosure") >= GENERALISE)
     return values.select("row_key", "value").distinct().join(revealing, "value").groupBy("row_key", "term").agg(

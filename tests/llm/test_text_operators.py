@@ -185,6 +185,17 @@ def test_revealing_terms_are_masked(spark):
     assert got[101] == "other words number1 without any name"
 
 
+def test_copies_neither_reveal_nor_hide_a_term(spark):
+    # Made-up people: one text about the first has many copies; the second only occurs in one copied and edited passage.
+    rows = [(i, f"topic{i} line{i} zorblax verb{i} x@mail.example.com end{i}") for i in range(12)]
+    rows += [(100 + i, rows[0][1]) for i in range(60)]
+    rows += [(200 + i, f"all good things quibbon {'said' if i % 9 else f'new{i}'} here y@mail.example.com today") for i in range(40)]
+    rows += [(300 + i, f"other words number{i} without any name") for i in range(200)]
+    got = {r.doc_id: r.text for r in personal_data.sanitised(
+        spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert "zorblax" not in got[3] and "zorblax" not in got[130] and "quibbon" in got[203]
+
+
 def test_quality_figures_and_bound(spark, docs):
     got = {(r.doc_id, r.n_words): r for r in quality_rules.measured(docs).collect()}
     assert got[11, 12_000].n_repeat_words == 12_000
