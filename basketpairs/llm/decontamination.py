@@ -187,6 +187,7 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold test passages."""
+    """``docs`` without the documents that hold test passages.  Columns may have any names."""
     bad = contamination(docs, items).where("contaminated").select("row_key").distinct()
-    return docs.withColumn("row_key", F.xxhash64("doc_id", "text")).join(bad, "row_key", "left_anti").select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("row_key"))
+    return rows.join(bad, "row_key", "left_anti").select("row.*")

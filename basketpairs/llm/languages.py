@@ -2,8 +2,8 @@
 
 A suffix automaton of labelled text knows every substring of it.  A new text
 is cut into the longest phrases that each language's automaton knows; the
-language that needs the fewest phrases fits best.  Automata are small tables
-of states and characters, so numpy follows thousands of texts at once.
+language that needs the fewest phrases fits best.  Automata are small tables,
+so numpy follows thousands of texts at once.
 
 The labelled text of a language is a bounded sample: the texts of the lowest
 hashes, ``SAMPLE_CHARS`` characters in all.  Every text is parsed whole.
@@ -17,6 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
@@ -30,10 +31,10 @@ SAMPLE_CHARS, TEXT_CHARS = 40_000, 2_000
 ALPHABET = 250
 #: Texts are parsed in stretches of this many characters, side by side.
 STRETCH = 512
-#: Prediction for texts without letters and for those that no language fits.
+#: Characters parsed at a time, at least one text.
+PARSED_CHARS = 1_000_000
+#: Prediction for texts without letters.
 UNKNOWN = "und"
-#: A language fits if its phrases have at least this many characters on average.
-LEAST_PHRASE = 2
 
 
 def _normalised(text: str) -> str:
@@ -41,11 +42,36 @@ def _normalised(text: str) -> str:
     return f" {' '.join(''.join(c if c.isalpha() else ' ' for c in text.lower()).split())} "
 
 
-def suffix_automaton(codes: list[int], letters: int) -> np.ndarray:
-    """Transitions ``[state, letter]`` of the automaton of all substrings; 0 where there is none.
+class Automaton:
+    """Transitions of an automaton from state 1; state 0 stands for nothing known.
 
-    State 0 stands for nothing known and state 1 is the start.
+    Most states have one way on, which takes two numbers.  Only the others have a
+    row with all letters.
     """
+
+    def __init__(self, moves: list[dict[int, int]], letters: int):
+        self.letter, self.next = np.zeros(len(moves), np.uint8), np.zeros(len(moves), np.int32)
+        self.row = np.zeros(len(moves), np.int32)
+        rows = [np.zeros(letters, np.int32)]
+        for state, known in enumerate(moves):
+            if len(known) == 1 and state != 1:
+                (self.letter[state], self.next[state]), = known.items()
+            elif known:
+                self.row[state] = letters * len(rows)
+                rows.append(np.zeros(letters, np.int32))
+                rows[-1][list(known)] = list(known.values())
+        self.rows = np.concatenate(rows)
+        self.first = rows[1] if len(moves) > 1 and moves[1] else rows[0]
+
+    def after(self, states: np.ndarray, letters: np.ndarray) -> np.ndarray:
+        """The next state for each state and letter; 0 where there is none, and for letter 0."""
+        found = np.where(self.letter[states] == letters, self.next[states], self.rows[self.row[states] + letters])
+        found[letters == 0] = 0
+        return found
+
+
+def suffix_automaton(codes: list[int], letters: int) -> Automaton:
+    """The automaton of all substrings; letter 0 is never known."""
     moves: list[dict[int, int]] = [{}, {}]
     link, length, last = [0, 0], [0, 0], 1
     for code in codes:
@@ -70,10 +96,7 @@ def suffix_automaton(codes: list[int], letters: int) -> np.ndarray:
                 while state and moves[state].get(code) == known:
                     moves[state][code] = copy
                     state = link[state]
-    steps = np.zeros((len(moves), letters), np.int32)
-    for state, known in enumerate(moves):
-        steps[state, list(known)] = list(known.values())
-    return steps
+    return Automaton(moves, letters)
 
 
 class LanguageModel:
@@ -87,8 +110,6 @@ class LanguageModel:
         letters = len(self.codes) + 1
         self.automata = [suffix_automaton([self.codes.get(ord(c), 0) for c in text], letters)
                          for text in samples.values()]
-        for steps in self.automata:
-            steps[:, 0] = 0
 
     def phrases(self, texts: list[str]) -> np.ndarray:
         """``[text, language]``: phrases that each language needs for each text."""
@@ -108,32 +129,26 @@ class LanguageModel:
         owner, starts, lengths = owner[order], starts[order], lengths[order]
         running = np.searchsorted(-lengths, -np.arange(1, STRETCH + 1), "right")
         found = np.zeros((len(texts), len(self.automata)))
-        for i, steps in enumerate(self.automata):
-            flat, width = steps.ravel(), steps.shape[1]
+        for i, automaton in enumerate(self.automata):
             state, count = np.ones(len(starts), np.int64), np.ones(len(starts), np.int64)
             for at in range(int(lengths.max(initial=0))):
                 n = running[at]
                 code = codes[starts[:n] + at]
-                after = flat[state[:n] * width + code]
+                after = automaton.after(state[:n], code)
                 lost = np.flatnonzero(after == 0)
                 count[lost] += 1
-                after[lost] = np.maximum(flat[width + code[lost]], 1)
+                after[lost] = np.where(code[lost] > 0, np.maximum(automaton.first[code[lost]], 1), 1)
                 state[:n] = after
             found[:, i] = np.bincount(owner, count, len(texts))
         return found
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-        """The language of each text and a score from 0 to 1; ``und`` and 0 if none fits.
-
-        The score tells how far the best language is ahead of the others; how
-        well it fits is told by the length of its phrases alone.
-        """
+        """The best language of each text and how far it is ahead, from 0 to 1; ``und`` and 0 without letters."""
         clean = [_normalised(x or "") for x in texts]
         counts = self.phrases(clean)
         weight = np.exp(np.minimum(0, counts.min(1, keepdims=True) - counts))
         best = counts.argmin(1)
-        # The first phrase is free, so that a short word is not judged by its edges.
-        known = np.array([bool(x.strip()) and LEAST_PHRASE * (n - 1) < len(x) for x, n in zip(clean, counts.min(1))], bool)
+        known = np.array([bool(x.strip()) for x in clean], bool)
         return ([self.languages[b] if k else UNKNOWN for b, k in zip(best, known)],
                 np.where(known, 1 / weight.sum(1), 0.0))
 
@@ -157,28 +172,33 @@ def train(labelled: DataFrame) -> LanguageModel | None:
     return LanguageModel(samples) if samples else None
 
 
-def _predicted(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
+def _predicted(batches: Iterator[pa.RecordBatch], model, text: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        langs, scores = [], []
-        for start in range(0, batch.num_rows, 2000):
-            texts = batch.column("text").slice(start, 2000).to_pylist()
-            lang, score = model.value.predict(texts) if model.value else ([UNKNOWN] * len(texts), np.zeros(len(texts)))
+        texts = batch.column(text)
+        ends = np.cumsum(pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        langs, scores, start = [], [], 0
+        while start < len(texts):
+            before = ends[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(ends, before + PARSED_CHARS, "right")))
+            some = texts.slice(start, end - start).to_pylist()
+            lang, score = model.value.predict(some) if model.value else ([UNKNOWN] * len(some), np.zeros(len(some)))
             langs += lang
             scores.append(score)
+            start = end
         extra = [pa.array(langs, pa.string()), pa.array(np.concatenate(scores or [np.empty(0)]), pa.float64())]
         yield pa.RecordBatch.from_arrays([*batch.columns, *extra], [*batch.schema.names, "lang_pred", "score"])
 
 
-def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, from the column ``text`` alone.
 
-    A null text, one without a letter and one that no language fits are
-    ``und`` with score 0, and so is every text if there is no model.  ``docs`` may have any other columns but
+    A null text and one without a letter are ``und`` with score 0, and so is
+    every text if there is no model.  ``docs`` may have any other columns but
     those two.  Ties go to the language first by name.
     """
     schema = StructType([*docs.schema.fields, StructField("lang_pred", StringType()),
                          StructField("score", DoubleType())])
-    return docs.mapInArrow(partial(_predicted, model=docs.sparkSession.sparkContext.broadcast(model)), schema)
+    return docs.mapInArrow(partial(_predicted, model=docs.sparkSession.sparkContext.broadcast(model), text=text), schema)
 
 
 def held_out() -> Column:
@@ -194,10 +214,15 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def with_known_language(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents that no known language fits.
+    """``docs`` without the documents in no language: those whose text has no letter.
 
-    A text that fits several languages about as well stays.
+    Learns from the labelled documents among them.  A text in a language without
+    labels stays, and so does every text if there are no labels at all.  Columns
+    may have any names.
     """
     model = train(docs.where(~held_out()))
-    columns = [F.col(c) for c in docs.columns]
-    return identify(docs, model).where(F.col("lang_pred") != UNKNOWN).select(columns)
+    if model is None:
+        return docs
+    names = [f"column_{i}" for i in range(len(docs.columns))]
+    found = identify(docs.toDF(*names), model, names[docs.columns.index("text")])
+    return found.where(F.col("lang_pred") != UNKNOWN).select(*names).toDF(*docs.columns)

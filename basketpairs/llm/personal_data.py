@@ -164,18 +164,21 @@ def personal_spans(docs: DataFrame) -> DataFrame:
 
 
 def sanitised(docs: DataFrame) -> DataFrame:
-    """``docs`` with its personal data masked: values by their kind, terms generalised or removed."""
-    columns = docs.columns
+    """``docs`` with its personal data masked: values by their kind, terms generalised or removed.
+
+    Null and empty texts and repeated rows stay as they are.  Columns may have any names.
+    """
     spans = personal_spans(docs).where("size(spans) > 0").select("row_key", "spans").dropDuplicates(["row_key"])
     done = "coalesce(array_max(transform(slice(spans, 1, i), x -> x.end)), 0)"
     marks = F.expr(f"""transform(spans, (s, i) -> named_struct(
-        'gap', substring(text, {done} + 1, greatest(0, s.start - {done})), 'kind', s.kind, 'value', s.value))""")
-    tail = F.expr("substring(text, array_max(transform(spans, x -> x.end)) + 1)")
+        'gap', substring(row.text, {done} + 1, greatest(0, s.start - {done})), 'kind', s.kind, 'value', s.value))""")
+    tail = F.expr("substring(row.text, array_max(transform(spans, x -> x.end)) + 1)")
     names = F.array(*(F.lit(f"[{k.upper()}]") for k in KINDS))
     text = F.concat(F.array_join(F.transform(marks, lambda m: F.concat(m["gap"], F.when(
         m["value"] == "[...]", "").otherwise(F.element_at(names, m["kind"] + 1)))), ""), tail)
-    return docs.withColumn("row_key", F.xxhash64("doc_id", "text")).join(spans, "row_key", "left").withColumn(
-        "text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(text)).select(columns)
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("row_key"))
+    masked = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(text)
+    return rows.join(spans, "row_key", "left").select(F.col("row").withField("text", masked).alias("row")).select("row.*")
 
 
 def _listed(spans: Column) -> Column:

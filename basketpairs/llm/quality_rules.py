@@ -33,6 +33,7 @@ FALSE_REJECTION, ERROR = 0.02, 0.05
 #: Shares of the proposing half that lie below the cutoffs tried.
 LEVELS = (0.5, 0.6, 0.7, 0.8, 0.85, 0.9, 0.925, 0.95, 0.97, 0.98, 0.99, 0.995)
 
+FIGURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_lines", "n_repeat_words")
 SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -42,14 +43,15 @@ def measured(docs: DataFrame) -> DataFrame:
     Adds ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     n_lines`` (long).  Words lie between white space; a null or empty text has
     none.  A repeated word is one in a run of three words that the text holds
-    more than once.
+    more than once.  Repeated rows stay; a column of ``docs`` that is named like
+    a figure gives way to it, and others may have any names.
     """
-    others = [c for c in docs.columns if c != "text"]
-    text = docs.select(*others, F.coalesce("text", F.lit("")).alias("text"))
-    words = text.select(*others, "text", F.filter(F.split("text", SPACE), lambda w: w != "").alias("words"),
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", *FIGURES)]
+    text = docs.select(F.struct(*others, F.lit(0).alias("text")).alias("row"), F.coalesce("text", F.lit("")).alias("text"))
+    words = text.select("row", "text", F.filter(F.split("text", SPACE), lambda w: w != "").alias("words"),
                         F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("lines"))
     runs = words.select(
-        *others, F.size("words").cast("bigint").alias("n_words"),
+        "row", F.size("words").cast("bigint").alias("n_words"),
         F.length(F.array_join("words", "")).cast("bigint").alias("word_chars"),
         (F.length("text") - F.length(F.translate("text", "#*$%&|<>", ""))).cast("bigint").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
@@ -66,7 +68,7 @@ def measured(docs: DataFrame) -> DataFrame:
         OR (i < size(ordered) - 1 AND ordered[least(i + 1, size(ordered) - 1)].h = x.h)), x -> x.i))""").alias("again"))
     covered = F.expr("""coalesce(aggregate(again, named_struct('n', 0L, 'end', 0), (a, i) -> named_struct(
         'n', a.n + i + 3 - greatest(a.end, i), 'end', i + 3), a -> a.n), 0L)""")
-    return again.select(*figures, covered.alias("n_repeat_words"))
+    return again.select("row.*", *figures[1:], covered.alias("n_repeat_words")).drop("text")
 
 
 def _with_band(figures: DataFrame) -> DataFrame:

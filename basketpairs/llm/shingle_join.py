@@ -298,13 +298,12 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each near-duplicate class: the smallest doc_id, then text key.
 
-    Documents without words are kept, as they resemble nothing.
+    Documents without words are kept, as they resemble nothing.  Columns may have any names.
     """
-    columns = docs.columns
     classes = shingle_components(docs)
     first = classes.where("n_shingles > 0").groupBy("class_key").agg(
         F.min(F.struct("doc_id", "text_key")).alias("first")).select("first.*")
-    keyed = docs.withColumn("_key", F.xxhash64("text"))
-    kept = keyed.join(first.toDF("_id", "_text"), F.expr("doc_id <=> _id AND _key = _text"), "left_semi")
+    keyed = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("key"))
+    kept = keyed.join(first.toDF("first_id", "first_key"), F.expr("doc_id <=> first_id AND key = first_key"), "left_semi")
     wordless = docs.where(F.coalesce("text", F.lit("")).rlike(r"^[\x20\x09-\x0D]*$"))
-    return kept.dropDuplicates(["doc_id", "_key"]).select(columns).unionAll(wordless)
+    return kept.dropDuplicates(["doc_id", "key"]).select("row.*").unionAll(wordless)

@@ -162,7 +162,9 @@ def test_texts_of_close_languages_stay(spark):
     rows += [(1001, "This.", None), (1002, "Ordinary words", None), (1003, "你好世界", None), (1004, "12 !", None)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
     kept = languages.with_known_language(docs)
-    assert {r.doc_id for r in kept.collect()} == {r[0] for r in rows} - {1003, 1004}
+    assert {r.doc_id for r in kept.collect()} == {r[0] for r in rows} - {1004}
+    # Without labels there is nothing to tell languages by, so all stay.
+    assert languages.with_known_language(docs.where("lang IS NULL")).count() == 4
 
 
 def test_personal_data_by_pattern(spark):
