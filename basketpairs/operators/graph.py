@@ -136,16 +136,15 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6,
     return ranks.select(PRODUCT, F.col("rank").cast("double"))
 
 
-def triangles(edges: DataFrame) -> DataFrame:
-    """``(product_id, degree, triangles)`` for every product with an edge.
+def triangle_list(edges: DataFrame) -> DataFrame:
+    """Every triangle of the edges once, as its three corners ``(u, v1, v2)`` with ``v1 < v2``.
 
-    Triangle listing with degree ordering: each edge points from the endpoint
-    of lower (degree, id) to the higher one, so a node's out-list holds at
-    most about sqrt(2E) nodes even when it is adjacent to everything.  Each
-    wedge of two out-edges is closed by a lookup in the edge list.
+    Degree ordering: each edge points from the endpoint of lower (degree, id) to
+    the higher one, so a node's out-list holds at most about sqrt(2E) nodes even
+    when it is adjacent to everything.  Each wedge of two out-edges is closed by a
+    lookup in the edge list.
     """
-    arcs = directed(edges).select("src", "dst")
-    degree = arcs.groupBy(F.col("src").alias(PRODUCT)).agg(F.count(F.lit(1)).alias("degree"))
+    degree = both_ways(edges, "src", "dst").groupBy(F.col("src").alias(PRODUCT)).agg(F.count(F.lit(1)).alias("degree"))
     deg = broadcast_if_small(degree)
     ranked = (edges.select("product_a", "product_b")
               .join(deg.select(F.col(PRODUCT).alias("product_a"), F.col("degree").alias("_da")),
@@ -162,13 +161,42 @@ def triangles(edges: DataFrame) -> DataFrame:
     wedges = x.join(y, "u").where(F.col("v1") < F.col("v2"))
     closing = edges.select(F.least("product_a", "product_b").alias("v1"),
                            F.greatest("product_a", "product_b").alias("v2"))
-    found = wedges.join(closing, ["v1", "v2"])
-    corners = found.select(F.explode(F.array("u", "v1", "v2")).alias(PRODUCT))
+    return wedges.join(closing, ["v1", "v2"]).select("u", "v1", "v2")
+
+
+def triangles(edges: DataFrame) -> DataFrame:
+    """``(product_id, degree, triangles)`` for every product with an edge."""
+    degree = both_ways(edges, "src", "dst").groupBy(F.col("src").alias(PRODUCT)).agg(F.count(F.lit(1)).alias("degree"))
+    corners = triangle_list(edges).select(F.explode(F.array("u", "v1", "v2")).alias(PRODUCT))
     per_node = corners.groupBy(PRODUCT).agg(F.count(F.lit(1)).alias("triangles"))
-    result = degree.join(per_node, PRODUCT, "left").select(
+    return degree.join(per_node, PRODUCT, "left").select(
         PRODUCT, F.col("degree").cast("bigint"),
         F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles"))
-    return result
+
+
+def backed_edges(edges: DataFrame, min_common: int) -> DataFrame:
+    """The largest set of ``edges`` in which every edge's ends have ``min_common`` common neighbours.
+
+    Edges ``(product_a, product_b)`` with ``product_a < product_b``.  Triangles are
+    listed once.  Each round drops the edges in too few of them, and then the
+    triangles that lost an edge, until none does.
+    """
+    kept = edges.select("product_a", "product_b")
+    if min_common <= 0:
+        return kept
+    corners = F.array_sort(F.array("u", "v1", "v2"))
+    left = stored(triangle_list(kept).select(corners.alias("c")).selectExpr("c[0] AS x", "c[1] AS y", "c[2] AS z"), "triangles")
+    while True:
+        sides = F.explode(F.array(*(F.struct(F.col(a).alias("product_a"), F.col(b).alias("product_b"))
+                                    for a, b in (("x", "y"), ("x", "z"), ("y", "z")))))
+        backing = stored(left.select(sides.alias("s")).groupBy("s.product_a", "s.product_b").agg(
+            F.count(F.lit(1)).alias("common")), "backing")
+        kept = backing.where(F.col("common") >= min_common).select("product_a", "product_b")
+        if backing.where(F.col("common") < min_common).isEmpty():
+            return kept
+        for a, b in (("x", "y"), ("x", "z"), ("y", "z")):
+            left = left.join(kept.toDF(a, b), [a, b], "left_semi")
+        left = stored(left.select("x", "y", "z"), "triangles")
 
 
 def label_propagation(edges: DataFrame, rounds: int = 10) -> DataFrame:

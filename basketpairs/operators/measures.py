@@ -57,6 +57,15 @@ def product_similarity(lines: DataFrame) -> DataFrame:
     )
 
 
+def lifted_pairs(lines: DataFrame, min_orders: int, min_lift: float) -> DataFrame:
+    """Pairs that share ``min_orders`` orders and ``min_lift`` times as many as independent products would."""
+    n = lines.agg(F.countDistinct(ORDER)).scalar()
+    both = pair_counts(lines, distinct=True).where(F.col("pair_count") >= min_orders)
+    exact = [F.col(c).cast("decimal(20,0)") for c in ("pair_count", "_orders_a", "_orders_b")]
+    return _with_product_orders(both, lines).where(exact[0] * n >= exact[1] * exact[2] * min_lift).select(
+        "product_a", "product_b", "pair_count")
+
+
 def frequent_pairs(counts: DataFrame, min_count: int = 20) -> DataFrame:
     """Only pairs whose count reaches ``min_count``."""
     return counts.where(F.col("pair_count") >= min_count)
