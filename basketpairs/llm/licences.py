@@ -22,6 +22,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketpairs.llm.tables import table
 from basketpairs.session import stored
 
 _CC = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
@@ -150,6 +151,10 @@ def _templates(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
                 F.array().cast("array<string>")).alias("needed")))
 
 
+#: Marks the stand-in for a missing path.  No path holds this character.
+_NO_PATH = "\0"
+
+
 def own_licences(files: DataFrame) -> DataFrame:
     """``path, licence, cosine`` of the files that speak of their terms; ``licence`` is null if it is not recognised.
 
@@ -193,12 +198,14 @@ def scan(files: DataFrame) -> DataFrame:
     text has no notice; a null path has no folder.  Rows that share a path
     share its licence.  Other columns are ignored.
     """
+    # A text stands in for the path of a file without one.
+    files = files.select(F.coalesce("path", F.concat(F.lit(_NO_PATH), F.xxhash64("text"))).alias("path"), "text")
     own = stored(own_licences(files.select("path", "text")).withColumn("speaks", F.lit(True)), "licences")
     folder = F.regexp_replace("path", "/?[^/]*$", "")
     by_folder = own.where(F.col("path").rlike(LICENCE_FILE)).groupBy(folder.alias("above")).agg(
         F.min_by("licence", "path").alias("folder_licence"))
     # Each folder looks upwards once, however many files it holds.
-    folders = files.where("path IS NOT NULL").select(folder.alias("folder")).distinct()
+    folders = files.where(~F.col("path").startswith(_NO_PATH)).select(folder.alias("folder")).distinct()
     parts = F.split("folder", "/")
     steps = folders.select("folder", F.explode(F.transform(
         F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))).alias("above"))
@@ -206,5 +213,16 @@ def scan(files: DataFrame) -> DataFrame:
         F.max_by(F.struct("above", "folder_licence"), F.length("above")).alias("near"))
     inherits = F.col("speaks").isNull() & F.col("near.folder_licence").isNotNull()
     return files.select("path", folder.alias("folder")).join(own, "path", "left").join(nearest, "folder", "left").select(
-        "path", F.when(inherits, F.col("near.folder_licence")).otherwise(F.col("licence")).alias("licence"), "cosine",
+        F.when(~F.col("path").startswith(_NO_PATH), F.col("path")).alias("path"), F.when(inherits, F.col("near.folder_licence")).otherwise(F.col("licence")).alias("licence"), "cosine",
         F.when(inherits, F.col("near.above")).alias("inherited_from"))
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence that each document names: ``doc_id, path, licence, cosine, inherited_from``.
+
+    Documents lie in the folder of their source.  None is a licence file, so
+    nothing is inherited from another document.
+    """
+    path = F.concat_ws("/", F.coalesce("source", F.lit("none")), F.col("doc_id").cast("string"))
+    found = scan(table(spark, folder, "documents").select(path.alias("path"), "text"))
+    return found.select(F.regexp_extract("path", "([^/]*)$", 1).cast("bigint").alias("doc_id"), *found.columns)
