@@ -15,7 +15,6 @@ from basketpairs.session import stored
 
 #: Pairs whose gains are followed from round to round.
 FOLLOWED_PAIRS = 100_000
-_BEST_FIRST = [F.desc("pair_count"), F.asc("product_a"), F.asc("product_b")]
 
 
 def select_bundles(lines: DataFrame, rounds: int = 20, followed_pairs: int = FOLLOWED_PAIRS) -> DataFrame:
@@ -39,7 +38,8 @@ def select_bundles(lines: DataFrame, rounds: int = 20, followed_pairs: int = FOL
         if gains is None:
             open_lines = stored(open_lines.join(suited, ORDER, "left_anti"), "open-lines") if chosen else open_lines
             suited = suited.limit(0)
-            best = stored(pair_counts(open_lines, distinct=True).orderBy(*_BEST_FIRST).limit(followed_pairs), "best-pairs")
+            best = stored(pair_counts(open_lines, distinct=True).orderBy(
+                F.desc("pair_count"), "product_a", "product_b").limit(followed_pairs), "best-pairs")
             # Bounded by followed_pairs.
             gains = {(r.product_a, r.product_b): r.pair_count for r in best.collect()}
             others = min(gains.values()) if len(gains) == followed_pairs else 0

@@ -17,15 +17,15 @@ from basketpairs.operators.joins import broadcast_if_small
 from basketpairs.operators.pairs import ORDER, PRODUCT, both_ways, pair_counts
 
 
-def _orders_per_product(lines: DataFrame) -> DataFrame:
-    return (lines.select(PRODUCT, ORDER).distinct()
-            .groupBy(PRODUCT).agg(F.count(F.lit(1)).alias("_orders")))
+def orders_per_product(lines: DataFrame) -> DataFrame:
+    """``(product_id, orders)``: how many different orders hold each product."""
+    return lines.select(PRODUCT, ORDER).distinct().groupBy(PRODUCT).agg(F.count(F.lit(1)).alias("orders"))
 
 
 def _with_product_orders(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    per_product = broadcast_if_small(_orders_per_product(lines), cache=True)
-    a = per_product.select(F.col(PRODUCT).alias("product_a"), F.col("_orders").alias("_orders_a"))
-    b = per_product.select(F.col(PRODUCT).alias("product_b"), F.col("_orders").alias("_orders_b"))
+    per_product = broadcast_if_small(orders_per_product(lines), cache=True)
+    a = per_product.select(F.col(PRODUCT).alias("product_a"), F.col("orders").alias("_orders_a"))
+    b = per_product.select(F.col(PRODUCT).alias("product_b"), F.col("orders").alias("_orders_b"))
     return pairs.join(a, "product_a").join(b, "product_b")
 
 

@@ -6,7 +6,7 @@ import datetime as dt
 from collections import Counter
 from itertools import combinations
 
-from basketpairs.streaming import feed, results
+from basketpairs.streaming import changes, feed, results, store, suggestions
 
 SCHEMA = ("event_id bigint, order_id bigint, product_id bigint, quantity int, "
           "event_time timestamp, arrival_time timestamp")
@@ -129,3 +129,53 @@ def test_session_baskets_close_after_gap(spark, tmp_path):
     got = sorted((r.order_id, r.session_start, r.events, r.products)
                  for r in spark.read.parquet(f"{out}/data").collect())
     assert got[:2] == [(500, t(0), 2, 2), (500, t(70), 1, 1)]
+
+
+def test_suggestions_are_withdrawn_and_survive_a_restart(spark, tmp_path):
+    # Made-up past orders: 10 goes with 20 (always), 30 and 40.
+    past = [(i, p) for i in range(20) for p in (10, 20)] + [(i, 30) for i in range(12)] + [(i, 40) for i in range(9)]
+    lines = spark.createDataFrame(past, "order_id bigint, product_id bigint")
+    known = suggestions.companions(lines, min_orders=9).collect()
+    assert [(r.suggested_id, r.score) for r in sorted(known) if r.product_id == 10] == [(20, 1.0), (30, 0.6), (40, 0.45)]
+    feed_dir, root = str(tmp_path / "feed"), str(tmp_path / "suggestions")
+
+    def proposed():
+        rows = suggestions.current_suggestions(spark, root).collect()
+        return sorted((r.order_id, r["rank"], r.suggested_id) for r in rows)
+
+    suggestions.companions(lines, min_orders=9).write.parquet(f"{root}/companions")
+    publish(spark, [(1, 100, 10, 1, t(0), t(1)), (2, 200, 99, 1, t(0), t(1))], feed_dir)
+    suggestions.run_suggestions(spark, feed_dir, root, lines)
+    assert proposed() == [(100, 1, 20), (100, 2, 30), (100, 3, 40)]
+    publish(spark, [(3, 100, 20, 1, t(2), t(3)), (1, 100, 10, 1, t(0), t(4))], feed_dir)
+    suggestions.run_suggestions(spark, feed_dir, root, lines)
+    assert proposed() == [(100, 1, 30), (100, 2, 40)]
+    publish(spark, [(4, 100, 30, 1, t(2), t(5)), (5, 100, 40, 1, t(2), t(5))], feed_dir)
+    suggestions.run_suggestions(spark, feed_dir, root, lines)
+    assert proposed() == []
+
+
+def test_changes_add_up_to_the_pair_counts(spark, tmp_path):
+    rows = made_up_events() + [(9, 100, 30, 1, t(3), t(3, day=4)), (10, 100, 10, 1, t(3), t(4, day=4)), (11, 100, 40, 1, t(3), t(4, day=5))]
+    feed_dir, root = str(tmp_path / "feed"), str(tmp_path / "changes")
+    publish(spark, rows[:4], feed_dir)
+    changes.run_changes(spark, feed_dir, root)
+    publish(spark, rows[4:], feed_dir)
+    changes.run_changes(spark, feed_dir, root)
+    total, by_day = Counter(), Counter()
+    for r in changes.published_changes(spark, root).collect():
+        total[r.product_a, r.product_b] += r.added
+        by_day[r.arrival_date.day] += r.added
+    assert sorted((a, b, n) for (a, b), n in total.items()) == brute_pairs(rows)
+    assert sorted(by_day) == [2, 4, 5] and by_day[5] == 5
+
+
+def test_a_batch_reads_only_its_own_buckets(spark, tmp_path):
+    path = str(tmp_path / "events")
+    store.write_batch(spark.range(1000).withColumnRenamed("id", "order_id"), path, "order_id", 0)
+    keys = spark.createDataFrame([(5,), (7,)], "order_id bigint")
+    found = store.read_keys(spark, path, "order_id", keys, 1)
+    assert sorted(r[0] for r in found.collect()) == [5, 7]
+    # The scan lists the partitions it has left after pruning.
+    scan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in scan and "bucket#" in scan.split("PartitionFilters")[1].split("]")[0]
