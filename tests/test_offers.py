@@ -92,7 +92,7 @@ def test_poisson_tail_matches_its_sum():
 
 
 def test_pairs_above_chance(spark):
-    lines = made_up_baskets(3) + [(i, 100 + x) for i in range(40) for x in (0, 1)]
+    lines = made_up_baskets(3, orders=600) + [(i, 100 + x) for i in range(60) for x in (0, 1)]
     baskets, found = orders_of_pairs(lines)
     sizes = Counter(map(len, baskets.values()))
     held = Counter((len(basket), p) for basket in baskets.values() for p in basket)
