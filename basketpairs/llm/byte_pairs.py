@@ -27,7 +27,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketpairs.llm.tables import table
+from basketpairs.llm.tables import frugal, table
 
 #: How texts are split before the merges.  White space is Unicode's.
 SPLIT = (r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -74,6 +74,7 @@ def _unpacked(data: pa.Scalar) -> pa.RecordBatch:
     return pa.ipc.open_stream(data.as_buffer()).read_next_batch()
 
 
+@frugal
 def _blocks(batches: Iterator[pa.RecordBatch], parts: int, words: bool) -> Iterator[pa.RecordBatch]:
     """Rows of each block: its distinct words by part of the corpus vocabulary, or its texts as word places.
 
@@ -117,6 +118,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], parts: int, words: bool) -> Itera
         yield from finished()
 
 
+@frugal
 def _encoded_words(batches: Iterator[pa.RecordBatch], ranks) -> Iterator[pa.RecordBatch]:
     """Token ids of each block's words.  Rows come by part, so a word is encoded once."""
     encode = tiktoken.Encoding("words", pat_str=r"(?s:.+)", mergeable_ranks=ranks.value,
@@ -141,6 +143,7 @@ def _gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.nda
     return values[np.repeat(starts - ends + sizes, sizes) + np.arange(total)]
 
 
+@frugal
 def _assembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts as token ids.  Rows come by block, its words before its texts."""
     block, known, table_of = None, [], None
@@ -171,8 +174,14 @@ def _assembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             whole = _gather(values, starts[found], sizes[found]).tobytes()
             ends = 4 * np.concatenate(([0], np.cumsum(sizes[found])))[np.concatenate(([0], np.cumsum(counts)))]
             tokens += [whole[a:b] for a, b in zip(ends.tolist(), ends[1:].tolist())]
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(tokens, pa.binary())],
-                                         ["doc_id", "token_ids"])
+            if len(tokens) >= ROW_TEXTS:
+                yield _tokenised(ids, tokens)
+                ids, tokens = [], []
+        yield _tokenised(ids, tokens)
+
+
+def _tokenised(ids: list[int | None], tokens: list[bytes]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(tokens, pa.binary())], ["doc_id", "token_ids"])
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -196,18 +205,20 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         "block", F.col("part").asc_nulls_last()).mapInArrow(_assembled, "doc_id bigint, token_ids binary")
 
 
+@frugal
 def _decoded(batches: Iterator[pa.RecordBatch], ranks) -> Iterator[pa.RecordBatch]:
     tokens = [b""] * (max(ranks.value.values(), default=-1) + 1)
     for token, rank in ranks.value.items():
         tokens[rank] = token
     sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
     starts, values = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(tokens), np.uint8)
-    for batch in batches:
-        texts = []
-        for ids in batch.column("token_ids"):
-            ids = np.frombuffer(ids.as_py() or b"", "<u4")
-            texts.append(_gather(values, starts[ids], sizes[ids]).tobytes())
-        yield batch.append_column("decoded", pa.array(texts, pa.binary()))
+    for whole in batches:
+        for at in range(0, whole.num_rows, ROW_TEXTS):
+            batch, texts = whole.slice(at, ROW_TEXTS), []
+            for ids in batch.column("token_ids"):
+                ids = np.frombuffer(ids.as_py() or b"", "<u4")
+                texts.append(_gather(values, starts[ids], sizes[ids]).tobytes())
+            yield batch.append_column("decoded", pa.array(texts, pa.binary()))
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from pyspark.sql.window import Window
 
-from basketpairs.llm.tables import table
+from basketpairs.llm.tables import frugal, table
 
 #: Characters of labelled text for each language, and the most that one text gives.
 SAMPLE_CHARS, TEXT_CHARS = 40_000, 2_000
@@ -172,6 +172,7 @@ def train(labelled: DataFrame) -> LanguageModel | None:
     return LanguageModel(samples) if samples else None
 
 
+@frugal
 def _predicted(batches: Iterator[pa.RecordBatch], model, text: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch.column(text)

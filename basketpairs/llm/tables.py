@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import wraps
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +20,24 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def frugal(task: Callable[..., Iterator[pa.RecordBatch]]) -> Callable[..., Iterator[pa.RecordBatch]]:
+    """A task over Arrow batches that returns its free memory to the system at the end.
+
+    Python workers live on between stages.  What they keep to themselves would
+    be missing in the next stage, also for the JVM beside them.
+    """
+    @wraps(task)
+    def run(*args, **kwargs) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from task(*args, **kwargs)
+        finally:
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some systems have it
+            if trim:
+                trim(0)
+    return run
+
+
 class HashFilter:
     """A set of 64-bit hashes as a bitmap that tasks can hold: no false negatives.
 
