@@ -7,10 +7,15 @@ under the folder the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import contextlib
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Rows that Python tasks get at a time while a table is stored.
+BATCH_ROWS = 1000
+
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
                   app_name: str = "basketpairs") -> SparkSession:
@@ -54,12 +59,25 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+@contextlib.contextmanager
+def arrow_rows(spark: SparkSession, most: int) -> Iterator[None]:
+    """Run a block with at most ``most`` rows in an Arrow batch, as wide rows make large batches."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(most))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def stored(df: DataFrame, name: str, batch_rows: int = BATCH_ROWS) -> DataFrame:
     """``df`` written once as a table in the shared checkpoint folder, and read back.
 
     Cuts the lineage: a lost executor costs a read of the table, not a rerun
     of what produced it.  The table's real size also guides later joins.
     """
     path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    with arrow_rows(df.sparkSession, batch_rows):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
