@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketpairs.llm.tables import HashFilter, table
+from basketpairs.llm.tables import HashFilter, frugal, table
 from basketpairs.llm.words import ALPHANUMERIC, word_hashes
 from basketpairs.session import stored
 
@@ -38,6 +38,7 @@ def _short(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(32)).astype(np.uint32)
 
 
+@frugal
 def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = list(word_hashes(batch.column("text"), ALPHANUMERIC))
@@ -46,6 +47,7 @@ def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array([_short(x).tobytes() for x in found], pa.binary())], ["item_id", "terms", "bytes"])
 
 
+@frugal
 def _term_counts(batches: Iterator[pa.RecordBatch], wanted) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [x[wanted.value.has(x)] for x in word_hashes(batch.column("text"), ALPHANUMERIC)]
@@ -53,6 +55,7 @@ def _term_counts(batches: Iterator[pa.RecordBatch], wanted) -> Iterator[pa.Recor
         yield pa.RecordBatch.from_arrays([terms.view(np.int64), pa.array(counts, pa.int64())], ["term", "found"])
 
 
+@frugal
 def _postings(batches: Iterator[pa.RecordBatch], wanted, window: int) -> Iterator[pa.RecordBatch]:
     """Each text's number of words and its postings of the wanted terms."""
     reach = np.arange(1 - window, window)

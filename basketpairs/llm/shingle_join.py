@@ -38,7 +38,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from basketpairs.llm.tables import HashFilter, table
+from basketpairs.llm.tables import HashFilter, frugal, table
 from basketpairs.llm.words import BETWEEN_SPACES, mixed, word_hashes
 from basketpairs.operators.graph import component_roots
 from basketpairs.session import stored
@@ -93,6 +93,7 @@ def _least_met(n: str, m: str, similarity: int) -> Column:
     return F.expr(f"{similarity} * ({n} + {m}) / {100.0 + similarity} - {similarity / 100} * {n} - 0.001")
 
 
+@frugal
 def _sketches(batches, words: int):
     for batch in batches:
         ids, sizes, keys = [], [], []
@@ -106,6 +107,7 @@ def _sketches(batches, words: int):
             ["doc_id", "text_key", "n_shingles", "set_id", "keys"])
 
 
+@frugal
 def _common_shingles(batches, words: int):
     """Shingles that several texts of a batch share."""
     for batch in batches:
@@ -114,6 +116,7 @@ def _common_shingles(batches, words: int):
         yield pa.RecordBatch.from_arrays([pa.array(np.unique(again).view(np.int64))], ["shingle"])
 
 
+@frugal
 def _matrix_rows(batches, words: int, similarity: int, common):
     """(set_id, n, shingles): size and first shingles of each set, common ones last."""
     seen: set[int] = set()
@@ -131,6 +134,7 @@ def _matrix_rows(batches, words: int, similarity: int, common):
             ["set_id", "n", "shingles"])
 
 
+@frugal
 def _full_sets(batches, words: int, wanted):
     """(set_id, shingles) of the texts whose key is wanted."""
     for batch in batches:
@@ -155,6 +159,7 @@ def similar(a: np.ndarray, b: np.ndarray, similarity: int) -> bool:
     return 100 * both >= similarity * (len(a) + len(b) - both)
 
 
+@frugal
 def _near_sets(batches, similarity: int):
     """The rows whose sets x and y are at least half as similar as asked, and whether they link."""
     for batch in batches:
@@ -165,6 +170,7 @@ def _near_sets(batches, similarity: int):
         yield batch.select(["a", "b", "copies"]).append_column("linked", linked).filter(near)
 
 
+@frugal
 def _opened_groups(batches, similarity: int):
     """Links (a, b) between the families that have similar sets in the groups x and y."""
     for batch in batches:
@@ -244,7 +250,7 @@ def shingle_components(docs: DataFrame, words: int = WORDS, similarity: int = SI
 
     # The matrix: a row for each first shingle and group.
     common = shared(HashFilter(stored(texts.mapInArrow(
-        partial(_common_shingles, words=words), "shingle bigint").distinct(), "common"), "shingle"))
+        partial(_common_shingles, words=words), "shingle bigint").distinct(), "common", batch_rows=10_000), "shingle"))
     firsts = texts.mapInArrow(partial(_matrix_rows, words=words, similarity=similarity, common=common),
                               "set_id bigint, n bigint, shingles array<bigint>")
     cells = with_groups(firsts).select(F.explode("shingles").alias("shingle"), "group_id", "family", "kin", "n")
