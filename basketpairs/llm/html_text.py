@@ -9,13 +9,15 @@ it is the article, or else the smallest element around it.  Its short blocks,
 such as headings, belong to it too, unless they lie in a part that is marked as
 something else, such as a menu, an advert or comments.  A mark does not count
 on an element that holds most of the content: pages name their layout, too.
+Within an article a name alone does not count either if the ratios take most of
+the part for content: a section on related work is no list of related pages.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from html import unescape
 
 import pyarrow as pa
@@ -41,6 +43,7 @@ OTHER_NAMES = frozenset("ad ads advert advertisement advertising sponsor sponsor
 #: Those that may outweigh the article on its own page.
 REPLY_NAMES = frozenset("comment comments disqus reply replies respond".split())
 MAIN_TAGS = frozenset(["article", "main"])
+TITLE_TAGS = frozenset(["h1", "h2"])
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 
 
@@ -126,16 +129,16 @@ def _smoothed(values: list[float]) -> list[float]:
     return [(a + 2 * b + c) / 4 for a, b, c in zip(padded, padded[1:], padded[2:])]
 
 
-def _content(blocks: list[tuple]) -> list[tuple]:
-    """The blocks whose smoothed and fused path ratios are above the mean."""
+def _content(blocks: list[tuple], share: float = 1.0, smooth: Callable[[list[float]], list[float]] = _smoothed) -> list[tuple]:
+    """The blocks whose smoothed and fused path ratios reach the mean, or a share of it."""
     by_path: dict[tuple[str, ...], list[str]] = defaultdict(list)
     for text, path, _, _ in blocks:
         by_path[path].append(text)
     length = {p: sum(map(len, texts)) / len(texts) for p, texts in by_path.items()}
     points = {p: sum(len(_PUNCTUATION.findall(t)) for t in texts) / len(texts) for p, texts in by_path.items()}
-    ratios = [a * (1 + b) for a, b in zip(_smoothed([length[b[1]] for b in blocks]),
-                                          _smoothed([points[b[1]] for b in blocks]))]
-    least = sum(ratios) / len(ratios) * (1 - 1e-9)
+    ratios = [a * (1 + b) for a, b in zip(smooth([length[b[1]] for b in blocks]),
+                                          smooth([points[b[1]] for b in blocks]))]
+    least = share * sum(ratios) / len(ratios) * (1 - 1e-9)
     return [b for b, ratio in zip(blocks, ratios) if ratio >= least]
 
 
@@ -155,6 +158,18 @@ def _without_other(blocks: list[tuple], replies: set[int]) -> list[tuple]:
         for number in marks or (0,):
             mains[number].update(n for tag, n in zip(path, around) if tag in MAIN_TAGS)
     layout = {n for n, size in inside.items() if n > 0 and 2 * size > total and mains[0] <= mains[n]}
+    sizes: dict[int, int] = defaultdict(int)
+    read: dict[int, int] = defaultdict(int)
+    for text, _, _, marks in _content(blocks, share=0.5, smooth=list):  # each part by itself
+        for number in marks:
+            read[number] += len(text)
+    in_article: set[int] = set()
+    for text, path, around, marks in blocks:
+        for number in marks:
+            sizes[number] += len(text)
+            if number > 0 and MAIN_TAGS.intersection(path[:around.index(number)]):
+                in_article.add(number)
+    layout |= {n for n in in_article - replies if 2 * read[n] > sizes[n]}
     # Long replies are still replies if there is anything else to read.
     if any(not layout.issuperset(b[3]) or not replies.intersection(b[3]) for b in blocks if not set(b[3]) - layout):
         layout -= replies
@@ -184,7 +199,13 @@ def main_text(html: str | None) -> str:
         article = max(most, key=lambda n: named[n])
     else:
         article = max(set.intersection(*(set(b[2][:-1] or b[2]) for b in content)))
-    return "\n".join(text for text, _, around, _ in blocks if article in around)
+    own = [i for i, b in enumerate(blocks) if article in b[2]]
+    first = own[0]
+    # A title may stand just before the element that holds the text.
+    if not most and not any(blocks[i][1][-1] == "h1" for i in own):
+        while first and blocks[first - 1][1][-1] in TITLE_TAGS:
+            first -= 1
+    return "\n".join(blocks[i][0] for i in [*range(first, own[0]), *own])
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

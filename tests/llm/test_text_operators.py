@@ -308,3 +308,20 @@ def test_path_ratios_choose_the_article_element():
 def test_names_of_the_layout_do_not_hide_the_article(page):
     lines = ["A long first sentence, of the article, with words.", "A second one, also long enough, to read."]
     assert html_text.main_text(f"<body>{page.format(''.join(f'<p>{x}</p>' for x in lines))}</body>") == "\n".join(["T", *lines])
+
+
+def test_names_within_the_article_and_titles_beside_it():
+    long = [f"Sentence {i} of the story, long enough to read, and with commas, too." for i in range(6)]
+    told = "".join(f"<p>{x}</p>" for x in long)
+    for name in ("related-work", "share-price", "alert-history"):
+        page = f'<body><article><h1>T</h1>{told}<section class="{name}"><p>{long[0]}</p></section><div class="share">Send</div></article></body>'
+        assert html_text.main_text(page) == "\n".join(["T", *long, long[0]])
+    assert html_text.main_text(f"<body><div><h1>Title</h1><div>{told}</div></div></body>") == "\n".join(["Title", *long])
+
+
+def test_pages_of_odd_rows(spark):
+    rows = [(1, "u", None), (1, "u", None), (2, None, ""), (3, "v", "no markup, only text"), (None, "w", "<p>One.</p>" * 2)]
+    pages = spark.createDataFrame([(*r, "own") for r in rows], "page_id bigint, url string, html string, text string")
+    got = Counter(tuple(r) for r in html_text.extract(pages).collect())
+    assert got == Counter([(1, "u", ""), (1, "u", ""), (2, None, ""), (3, "v", "no markup, only text"), (None, "w", "One.\nOne.")])
+    assert html_text.extract(pages.limit(0)).count() == 0
