@@ -18,7 +18,8 @@ LINES = "order_id bigint, product_id bigint"
 
 @pytest.mark.parametrize("name,sql", [
     ("next_order_follow_ups", offers.NEXT_ORDER_SQL), ("pair_restatement_report", offers.RESTATEMENT_SQL),
-    ("partner_list_backtest", offers.BACKTEST_SQL)])
+    ("partner_list_backtest", offers.BACKTEST_SQL), ("product_substitutes", offers.SUBSTITUTES_SQL),
+    ("publish_partner_lists", offers.PARTNER_LISTS_SQL)])
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
 def test_offer_jobs_match_sql(spark, data_dir, name, sql, folder):
     path = f"{data_dir}/{folder}"
