@@ -7,9 +7,11 @@ over the corpus.  At 1 the term is only ever seen with that value.  Terms over
 a threshold are generalised in the documents that hold the value, terms over a
 higher one are removed.
 
-A copied passage is no evidence, neither for a term nor against it: equal texts
-count once, and a term counts only if it occurs with the value in several
-wordings that are no edited copies of the most common one.
+A term may stand anywhere in the document, however far from the value.  A copied
+text or passage is no evidence, neither for a term nor against it: of a value's
+holders that are edited copies of one another one counts, and a term counts only
+if it occurs with the value in several wordings that are no edited copies of the
+most common one.
 
 Built from DataFrame functions alone.
 """
@@ -35,10 +37,10 @@ PATTERNS = {
 KINDS = [*PATTERNS, "term"]
 _BYTE_PARTS = r"^(?:0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]?)?(?:\.|$)){4}$"
 
-#: Characters on either side of a value that count as its surroundings.
-NEAR = 80
-#: Different wordings that a term needs.
+#: Independent texts and different wordings that a term needs.
 WORDINGS = 3
+#: Copies are told by MinHash over pairs of words: two texts that agree in a band of minima are copies.
+BANDS, BAND_ROWS = 6, 3
 #: Disclosure from which a term is generalised, and from which it is removed.
 GENERALISE, REMOVE = 0.8, 0.95
 
@@ -86,25 +88,62 @@ def base_spans(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", "row_key", "text_key", F.array_sort(F.concat(*spans)).alias("spans"))
 
 
+def _holders(docs: DataFrame, values: DataFrame) -> DataFrame:
+    """``text_key, words`` of the different texts that hold ``values``, without the values themselves."""
+    text = F.col("text")
+    for pattern in PATTERNS.values():
+        text = F.regexp_replace(text, pattern, " ")
+    one_row = values.groupBy("text_key").agg(F.min("row_key").alias("row_key"))
+    return docs.withColumn("row_key", F.xxhash64("doc_id", "text")).join(one_row, "row_key").select(
+        "text_key", F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]{3,}"), F.lit(0)).alias("words"))
+
+
+def _independent(holders: DataFrame, values: DataFrame) -> DataFrame:
+    """``value, text_key``: the holders of each value that are no copy of one with a lower key.
+
+    A text is kept if it has the lowest key in all of its bands, so a group of
+    copies is reduced while it is aggregated and never gathered.
+    """
+    bands = F.array(*(F.expr("xxhash64({}, {})".format(band, ", ".join(
+        f"array_min(transform(pairs, p -> xxhash64(p, {band * BAND_ROWS + row})))" for row in range(BAND_ROWS))))
+        for band in range(BANDS)))
+    pairs = F.expr("zip_with(words, slice(words, 2, size(words)), (a, b) -> xxhash64(a, b))")
+    keys = holders.select("text_key", pairs.alias("pairs")).select("text_key", F.explode(bands).alias("band"))
+    return keys.join(values.select("text_key", "value").distinct(), "text_key").groupBy("value", "band").agg(
+        F.min("text_key").alias("text_key")).groupBy("value", "text_key").agg(
+            F.count(F.lit(1)).alias("lowest")).where(f"lowest = {BANDS}").drop("lowest")
+
+
+def _worded_terms(holders: DataFrame) -> DataFrame:
+    """``text_key, term, wording``: every word with the hashes of the two words before and after it."""
+    hashes = holders.select("text_key", "words", F.expr("transform(words, w -> xxhash64(w))").alias("h"))
+    none = F.array(F.lit(None).cast("bigint"))
+    beside = [F.concat(none, none, "h"), F.concat(none, "h"), F.expr("slice(h, 2, size(h))"), F.expr("slice(h, 3, size(h))")]
+    placed = hashes.select("text_key", "words", *(x.alias(f"h{i}") for i, x in enumerate(beside)))
+    names = ["words", *(f"h{i}" for i in range(len(beside)))]
+    return placed.select("text_key", F.explode(F.arrays_zip(*names)).alias("w")).where("w.words IS NOT NULL").select(
+        "text_key", F.col("w.words").alias("term"), F.array(*(f"w.{name}" for name in names[1:])).alias("wording")).distinct()
+
+
 def revealing_terms(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """``row_key, term, disclosure``: terms that reveal a protected value of the document.
 
-    Words of three or more letters or digits are terms.  Shares are of
-    different texts; a value or term counts once for each.
+    Words of three or more letters or digits are terms.  How often a value comes
+    with a term is estimated from its independent holders, how frequent either is
+    from all different texts; a value or term counts once for each.
     """
     total = F.lit(float(max(1, spans.select("text_key").distinct().count())))
     values = spans.where("size(spans) > 0").select("row_key", "text_key", F.explode("spans").alias("s")).select(
-        "row_key", "text_key", "s.start", "s.end", F.xxhash64("s.kind", "s.value").alias("value"))
+        "row_key", "text_key", F.xxhash64("s.kind", "s.value").alias("value")).distinct()
     # Only values of several documents can show a pattern.
     often = values.groupBy("value").agg(F.countDistinct("text_key").alias("holders")).where(f"holders >= {WORDINGS}")
     values = stored(values.join(often, "value"), "values")
-    around = docs.withColumn("row_key", F.xxhash64("doc_id", "text")).join(values, "row_key").select(
-        "text_key", "value", "holders", F.regexp_extract_all(F.lower(F.concat_ws(
-            " ", F.expr(f"substring(text, greatest(1, start + 1 - {NEAR}), least(start, {NEAR}))"),
-            F.expr(f"substring(text, end + 1, {NEAR})"))), F.lit(r"[\p{L}\p{N}]{3,}"), F.lit(0)).alias("words"))
-    beside = F.array(*(F.expr(f"nullif(xxhash64(get(words, i + {n})), xxhash64(cast(null AS string)))") for n in (-2, -1, 1, 2)))
-    near = stored(around.select("text_key", "value", "holders", "words", F.posexplode("words").alias("i", "term")).select(
-        "text_key", "value", "holders", "term", beside.alias("wording")).distinct(), "near")
+    holders = stored(_holders(docs, values), "holders")
+    alone = stored(_independent(holders, values), "independent")
+    sizes = alone.groupBy("value").agg(F.count(F.lit(1)).alias("alone")).where(f"alone >= {WORDINGS}").join(often, "value")
+    alone = alone.join(sizes, "value")
+    near = stored(_worded_terms(holders.join(alone.select("text_key"), "text_key", "left_semi")).join(
+        alone, "text_key"), "near")
     wordings = near.groupBy("value", "term", "wording").agg(F.count(F.lit(1)).alias("n"))
     usual = wordings.groupBy("value", "term").agg(F.max(F.struct("n", "wording")).alias("usual"))
     # An edited copy still shares most of the words beside the term.
@@ -112,23 +151,22 @@ def revealing_terms(docs: DataFrame, spans: DataFrame) -> DataFrame:
         "4 * size(filter(zip_with(wording, usual.wording, (a, b) -> a = b), x -> x))"
         " <= size(filter(zip_with(wording, usual.wording, (a, b) -> coalesce(a, b)), x -> x IS NOT NULL))").groupBy("value", "term").agg(
             F.count(F.lit(1)).alias("others")).where(f"others >= {WORDINGS - 1}")
-    together = near.groupBy("value", "holders", "term").agg(F.countDistinct("text_key").alias("both")).join(
-        others, ["value", "term"])
+    together = near.groupBy("value", "holders", "alone", "term").agg(F.countDistinct("text_key").alias("both")).where(
+        f"both >= {WORDINGS}").join(others, ["value", "term"])
 
-    def disclosure(both: str, holders: str, found: str) -> Column:
-        return F.log(F.col(both) * total / (F.col(holders) * F.col(found))) / F.log((total + 1) / F.col(holders))
+    def disclosure(found: str) -> Column:
+        return F.log(F.col("both") * total / (F.col("alone") * F.col(found))) / F.log((total + 1) / F.col("holders"))
 
-    # A term's documents near values bound its documents overall.
+    # The independent holders with a term bound its texts overall.
     seen = near.groupBy("term").agg(F.countDistinct("text_key").alias("seen"))
-    candidates = stored(together.join(seen, "term").where(disclosure("both", "holders", "seen") >= GENERALISE),
-                        "candidates")
+    candidates = stored(together.join(seen, "term").where(disclosure("seen") >= GENERALISE), "candidates")
     words = docs.select(F.xxhash64("text").alias("text_key"), F.explode(F.array_distinct(F.regexp_extract_all(
         F.lower("text"), F.lit(r"[\p{L}\p{N}]{3,}"), F.lit(0)))).alias("term"))
     counts = words.join(candidates.select("term").distinct(), "term").groupBy("term").agg(
         F.countDistinct("text_key").alias("found"))
-    revealing = candidates.join(counts, "term").withColumn(
-        "disclosure", disclosure("both", "holders", "found")).where(F.col("disclosure") >= GENERALISE)
-    return values.select("row_key", "value").distinct().join(revealing, "value").groupBy("row_key", "term").agg(
+    revealing = candidates.join(counts, "term").withColumn("disclosure", disclosure("found")).where(
+        F.col("disclosure") >= GENERALISE)
+    return values.select("row_key", "value").join(revealing, "value").groupBy("row_key", "term").agg(
         F.max("disclosure").alias("disclosure"))
 
 
@@ -146,9 +184,11 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     base = stored(base_spans(docs), "spans")
     terms = stored(revealing_terms(docs, base), "terms")
+    # Names inside an address are masked with it.
     grouped = terms.groupBy("row_key").agg(
-        F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join(F.array_sort(F.collect_set("term")), "|"),
-                 F.lit(r")(?![\p{L}\p{N}])")).alias("pattern"),
+        F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?<!@[A-Za-z0-9.-]{0,99})(?:"),
+                 F.array_join(F.array_sort(F.collect_set("term")), "|"),
+                 F.lit(r")(?![\p{L}\p{N}])(?![A-Za-z0-9._%+-]*+@[A-Za-z0-9])")).alias("pattern"),
         F.collect_set(F.when(F.col("disclosure") >= REMOVE, F.col("term"))).alias("removed"))
     found = docs.withColumn("row_key", F.xxhash64("doc_id", "text")).join(grouped, "row_key").select(
         "row_key", "text", "pattern", "removed",

@@ -198,6 +198,21 @@ def test_copies_neither_reveal_nor_hide_a_term(spark):
     assert "zorblax" not in got[3] and "zorblax" not in got[130] and "quibbon" in got[203]
 
 
+def test_terms_far_from_the_value_are_masked(spark):
+    # Made-up letters: the name stands at the head, the address at the foot, also as a part of it.
+    def body(i):
+        return " ".join(f"w{i}x{j}" for j in range(60))
+
+    rows = [(i, f"dear{i} Zorblax hello{i} {body(i)} end{i} zorblax@mail.example.com") for i in range(12)]
+    # Many edited copies of one more letter, with a name that no other text holds.
+    rows += [(100 + i, f"dear Quibbon hello {body(99)} edit{i} more{i} zorblax@mail.example.com") for i in range(40)]
+    rows += [(200 + i, f"other words number{i} without any name") for i in range(300)] + [(None, None), (1, "")]
+    got = {r.doc_id: r.text for r in personal_data.sanitised(
+        spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert "orblax" not in got[3] and got[3].endswith(" end3 [EMAIL]") and "dear3" in got[3]
+    assert "Quibbon" in got[120] and got[201] == "other words number1 without any name"
+
+
 def test_quality_figures_and_bound(spark, docs):
     got = {(r.doc_id, r.n_words): r for r in quality_rules.measured(docs).collect()}
     assert got[11, 12_000].n_repeat_words == 12_000
