@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from basketpairs.operators import approx, graph, itemsets, measures, models, orders, pairs, profile
 from basketpairs.operators.pairs import order_lines, pair_counts
 from basketpairs.plans import job as job_plan
-from basketpairs.plans import incremental
+from basketpairs.plans import erasure, incremental
 from basketpairs.plans.job import read_complete, read_pair_file, table_job
 from basketpairs.session import fresh_dir, stored
 from basketpairs.sources import exports
@@ -575,6 +575,29 @@ def incremental_pair_merge(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.read_pair_totals(spark, root)
 
 
+ERASURE_SQL = """
+WITH s AS (SELECT shopper_id FROM basket_orders WHERE shopper_id IS NOT NULL
+           GROUP BY 1 ORDER BY COUNT(DISTINCT order_id) DESC, 1 LIMIT 1),
+g AS (SELECT DISTINCT order_id FROM basket_orders JOIN s USING (shopper_id)),
+l AS (SELECT p.order_id, p.product_id, g.order_id IS NULL AS stays FROM order_products p LEFT JOIN g USING (order_id)
+      WHERE p.order_id IS NOT NULL AND p.product_id IS NOT NULL)
+SELECT a.product_id AS product_a, b.product_id AS product_b, COUNT(*)::BIGINT AS old_count,
+       COUNT(*) FILTER (WHERE a.stays)::BIGINT AS new_count
+FROM l a JOIN l b ON a.order_id = b.order_id AND a.product_id < b.product_id
+GROUP BY 1, 2 HAVING old_count != new_count"""
+
+
+def erase_shopper_orders(spark: SparkSession, folder: str, shopper_id: int | None = None) -> DataFrame:
+    """Store all order data, then erase a shopper from it (by default the one with the most orders).
+
+    Returns the pairs whose bought-together count changed.
+    """
+    headers = read_table(spark, folder, "basket_orders")
+    store = erasure.OrderStore(spark, fresh_dir(spark, "order-store"))
+    store.save(read_table(spark, folder, "order_products"), headers)
+    return store.erase(erasure.busiest_shopper(headers) if shopper_id is None else shopper_id)
+
+
 # ---------------------------------------------------------------- the graph
 
 #: Edges of the clustered graphs need at least this many shared orders.

@@ -49,12 +49,14 @@ CASES = [
     ("channel_pair_counts", "CHANNEL_PAIRS_SQL"),
     ("shopper_repeat_pairs", "SHOPPER_REPEAT_PAIRS_SQL"),
     ("pair_lift_by_month", "PAIR_LIFT_BY_MONTH_SQL"),
+    ("erase_shopper_orders", "ERASURE_SQL"),
 ]
 
 # The odd copy holds NULL ids, repeated rows and repeated keys.
 ODD_CASES = ["basket_pairs_table_job", "basket_pairs_distinct_orders", "latest_order_state",
              "pair_counts_by_month", "validate_order_files", "parse_order_lines",
-             "order_lines_profile", "order_reconciliation", "ingest_order_exports"]
+             "order_lines_profile", "order_reconciliation", "ingest_order_exports",
+             "erase_shopper_orders"]
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
