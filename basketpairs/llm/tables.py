@@ -54,9 +54,10 @@ class HashFilter:
         words = (hashes.where(F.col(column).isNotNull())
                  .groupBy(F.expr(f"shiftright({place}, 6)").alias("word"))
                  .agg(F.expr(f"bit_or(shiftleft(1L, cast(`{column}` & 63L AS INT)))").alias("bits"))
-                 .toPandas())
+                 .toArrow())  # 16 bytes a word here; as Python rows they would take over a gigabyte
         self.words = np.zeros(1 << (self.bits - 6), np.uint64)
-        self.words[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
+        for batch in words.to_batches():
+            self.words[batch.column("word").to_numpy()] = batch.column("bits").to_numpy().view(np.uint64)
 
     def has(self, hashes: np.ndarray) -> np.ndarray:
         """For each unsigned 64-bit hash, whether it may be in the set."""
