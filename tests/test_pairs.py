@@ -9,6 +9,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from basketpairs.operators import pairs
 from basketpairs.operators.pairs import (
     baskets,
     order_lines,
@@ -155,3 +156,13 @@ def test_order_attributes_with_hot_orders(spark):
     expected = sorted([("a",) + t for t in brute_force([r for r in rows if r[0] in (1, 2)])]
                       + [("b",) + t for t in brute_force([r for r in rows if r[0] == 3])])
     assert got == expected
+
+
+def test_more_pairs_are_generated_in_more_partitions(spark, monkeypatch):
+    lines = spark.range(40 * 30).selectExpr("id % 40 AS order_id", "id AS product_id").unionAll(
+        spark.range(70).selectExpr("99L AS order_id", "id AS product_id")).coalesce(1)
+    monkeypatch.setattr(pairs, "PAIRS_PER_TASK", 200)
+    weights = pairs.pair_weights(lines, hot_lines=50)
+    # 17,400 pairs of ordinary orders, and 2,415 of one that is split up.
+    assert weights.rdd.getNumPartitions() >= 17_400 // 200 + 2_415 // 200
+    assert weights.count() == 17_400 + 2_415
