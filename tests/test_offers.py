@@ -12,6 +12,7 @@ from conftest import assert_same_rows, duck
 
 from basketpairs import offers
 from basketpairs.operators import bundles, chance, graph, successions
+from basketpairs.operators.pairs import pair_counts
 
 LINES = "order_id bigint, product_id bigint"
 
@@ -112,6 +113,15 @@ def test_pairs_above_chance(spark):
     assert {(r.product_a, r.product_b) for r in got if r.q_value < 0.05} == {(100, 101)}
 
 
+def test_expected_orders_do_not_depend_on_how_pairs_are_grouped(spark, monkeypatch):
+    lines = spark.range(600).selectExpr("id % 70 AS order_id", "(id * id) % 41 AS product_id").distinct()
+    pairs = pair_counts(lines).cache()
+    whole = {r[:2]: r.expected_orders for r in chance.expected_orders(lines, pairs).collect()}
+    monkeypatch.setattr(chance, "PAIRS_AT_ONCE", 20)
+    parts = {r[:2]: r.expected_orders for r in chance.expected_orders(lines, pairs).collect()}
+    assert len(whole) == pairs.count() and parts == pytest.approx(whole, rel=1e-12)
+
+
 @pytest.mark.parametrize("min_common", [0, 1, 2, 3])
 def test_backed_edges_match_repeated_removal(spark, min_common):
     rng = np.random.default_rng(4)
