@@ -76,3 +76,13 @@ def test_mutual_top_neighbors_keep_k_per_product(spark):
     got = sorted((r.product_a, r.product_b) for r in
                  graph.mutual_top_neighbors(scored, "lift", 1).collect())
     assert got == [(1, 2)]
+
+
+def test_triangles_found_in_small_groups(spark, monkeypatch):
+    monkeypatch.setattr(graph, "EDGES_AT_ONCE", 30)
+    monkeypatch.setattr(graph, "PATHS_AT_ONCE", 7)
+    # Node 0 is joined to all others.
+    pairs = {(a, b) for a in range(25) for b in range(a + 1, 25) if a == 0 or (a * b) % 3 == 1}
+    edges = spark.createDataFrame(sorted(pairs), "product_a bigint, product_b bigint")
+    expected = sorted((a, b, c) for a, b in pairs for c in range(b + 1, 25) if {(a, c), (b, c)} <= pairs)
+    assert sorted(tuple(sorted(t)) for t in graph.triangle_list(edges).collect()) == expected
