@@ -8,37 +8,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from basketpairs.functions.time import utc_date
-from basketpairs.operators.pairs import ORDER, order_lines, pair_weights
+from basketpairs.operators.pairs import order_lines, pair_weights
 from basketpairs.streaming import feed
 
 
-def added_pairs(fresh: DataFrame, old: DataFrame | None) -> DataFrame:
-    """``(arrival_date, product_a, product_b, added)`` of new events, with what was stored of their orders.
+def day_pairs(fresh: DataFrame, old: DataFrame | None) -> DataFrame:
+    """Pairs with a new event, each with the day on which its later event arrived, not yet summed.
 
-    A pair counts on the day its later event arrived.  For each day on which an
-    order got events, the order's pairs at the end of that day are counted, and
-    those of its day before are taken off.
+    Stored events have no day here: their pairs with each other are published already.
     """
-    new = order_lines(fresh.withColumn("day", utc_date(F.col("first_arrival"))), keep=["day"])
-    by_order = Window.partitionBy(ORDER).orderBy("day")
-    days = new.select(ORDER, "day").distinct().withColumn("next_day", F.lead("day").over(by_order))
-    # The order as it was before, if anything was stored.
-    start = days.groupBy(ORDER).agg(F.min("day").alias("next_day")).select(
-        ORDER, F.lit(None).cast("date").alias("day"), "next_day")
-    states = days.unionByName(start).withColumn("state", F.coalesce(F.datediff("day", F.lit("1970-01-01")), F.lit(-1)))
-    arrived = new.withColumnRenamed("day", "arrived").join(days, ORDER).where("day >= arrived").select(
-        ORDER, "product_id", F.datediff("day", F.lit("1970-01-01")).alias("state"))
+    lines = order_lines(fresh.withColumn("arrival_date", utc_date(F.col("first_arrival"))), keep=["arrival_date"])
     if old is not None:
-        arrived = arrived.unionByName(order_lines(old).join(states, ORDER).select(ORDER, "product_id", "state"))
-    weights = pair_weights(arrived, order_keys=(ORDER, "state"), orders=states, carry=["day", "next_day"])
-    signed = F.explode(F.array(F.struct(F.col("day").alias("arrival_date"), F.col("weight").alias("added")),
-                               F.struct(F.col("next_day").alias("arrival_date"), (-F.col("weight")).alias("added"))))
-    return weights.select("product_a", "product_b", signed.alias("s")).select("s.*", "product_a", "product_b").where(
-        "arrival_date IS NOT NULL").groupBy("arrival_date", "product_a", "product_b").agg(
-        F.sum("added").alias("added")).where("added != 0")
+        lines = lines.unionByName(order_lines(old).withColumn("arrival_date", F.lit(None).cast("date")))
+    return pair_weights(lines, latest="arrival_date").where("arrival_date IS NOT NULL")
+
+
+def added_pairs(fresh: DataFrame, old: DataFrame | None) -> DataFrame:
+    """``(arrival_date, product_a, product_b, added)`` of new events, with what was stored of their orders."""
+    return day_pairs(fresh, old).groupBy("arrival_date", "product_a", "product_b").agg(F.sum("weight").alias("added"))
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:

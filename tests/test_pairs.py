@@ -166,3 +166,14 @@ def test_more_pairs_are_generated_in_more_partitions(spark, monkeypatch):
     # 17,400 pairs of ordinary orders, and 2,415 of one that is split up.
     assert weights.rdd.getNumPartitions() >= 17_400 // 200 + 2_415 // 200
     assert weights.count() == 17_400 + 2_415
+
+
+def test_a_pair_carries_the_later_value_of_its_lines(spark):
+    rows = [(1, p, day) for p, day in [(1, 5), (1, 7), (2, 6), (3, None), (4, None)] + [(p, p) for p in range(10, 40)]]
+    lines = spark.createDataFrame(rows, "order_id bigint, product_id bigint, day int")
+    want = Counter((min(a[1], b[1]), max(a[1], b[1]), max((d for d in (a[2], b[2]) if d), default=None))
+                   for a, b in combinations(rows, 2) if a[1] != b[1])
+    for hot_lines in (1024, 8):  # in one piece, and in blocks
+        found = pairs.pair_weights(lines, latest="day", hot_lines=hot_lines).groupBy(
+            "product_a", "product_b", "day").agg({"weight": "sum"}).collect()
+        assert {tuple(r)[:3]: r[3] for r in found} == want

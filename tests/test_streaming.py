@@ -179,3 +179,17 @@ def test_a_batch_reads_only_its_own_buckets(spark, tmp_path):
     # The scan lists the partitions it has left after pruning.
     scan = found._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in scan and "bucket#" in scan.split("PartitionFilters")[1].split("]")[0]
+
+
+def test_an_order_that_grows_over_many_days_is_paired_once(spark):
+    # One made-up order that gets an event each day, and one stored from before.
+    fresh = spark.createDataFrame([(i, 1, i, 1, t(0), t(0, day=1 + i)) for i in range(1, 21)], SCHEMA).withColumnRenamed(
+        "arrival_time", "first_arrival")
+    old = spark.createDataFrame([(99, 1, 99, 1, t(0), t(0)), (98, 1, 98, 1, t(0), t(0))], SCHEMA).withColumnRenamed(
+        "arrival_time", "first_arrival")
+    weights = changes.day_pairs(fresh, old)
+    assert weights.count() == 22 * 21 // 2 - 1
+    added = {tuple(r) for r in changes.added_pairs(fresh, old).collect()}
+    products = [*range(1, 21), 98, 99]
+    assert added == {(t(0, day=1 + max(x for x in pair if x < 98)).date(), *pair, 1)
+                     for pair in combinations(products, 2) if pair != (98, 99)}
