@@ -168,6 +168,16 @@ def test_more_pairs_are_generated_in_more_partitions(spark, monkeypatch):
     assert weights.count() == 17_400 + 2_415
 
 
+def test_more_pairs_are_summed_in_more_partitions(spark, monkeypatch):
+    rows = [(o, p % 17) for o in range(60) for p in range(o, o + 12)] + [(99, p % 40) for p in range(90)]
+    lines = spark.createDataFrame(rows, SCHEMA)
+    monkeypatch.setattr(pairs, "PAIRS_PER_TASK", 200)
+    counts = pair_counts(lines, hot_lines=50)
+    # 3,960 pairs of ordinary orders, and 4,005 of one that is split up.
+    assert counts.rdd.getNumPartitions() >= (3_960 + 4_005) // 200
+    assert sorted(tuple(r) for r in counts.collect()) == sorted(brute_force(rows))
+
+
 def test_a_pair_carries_the_later_value_of_its_lines(spark):
     rows = [(1, p, day) for p, day in [(1, 5), (1, 7), (2, 6), (3, None), (4, None)] + [(p, p) for p in range(10, 40)]]
     lines = spark.createDataFrame(rows, "order_id bigint, product_id bigint, day int")
