@@ -86,3 +86,22 @@ def test_triangles_found_in_small_groups(spark, monkeypatch):
     edges = spark.createDataFrame(sorted(pairs), "product_a bigint, product_b bigint")
     expected = sorted((a, b, c) for a, b in pairs for c in range(b + 1, 25) if {(a, c), (b, c)} <= pairs)
     assert sorted(tuple(sorted(t)) for t in graph.triangle_list(edges).collect()) == expected
+
+
+def test_slow_removal_does_not_store_the_triangles_again_and_again(spark, monkeypatch):
+    stored, rows = graph.stored, []
+
+    def counted(df, name, *rest):
+        table = stored(df, name, *rest)
+        if name == "triangles":
+            rows.append(table.count())
+        return table
+
+    monkeypatch.setattr(graph, "stored", counted)
+    # Every edge of this closed surface has two triangles, so one hole undoes it ring by ring.
+    m = 6
+    near = {tuple(sorted((i * m + j, (i + a) % m * m + (j + b) % m)))
+            for i in range(m) for j in range(m) for a, b in ((0, 1), (1, 0), (1, 1))}
+    edges = spark.createDataFrame(sorted(near - {(0, 1)}), "product_a bigint, product_b bigint")
+    assert graph.backed_edges(edges, 2).isEmpty()
+    assert sum(rows) <= 2 * rows[0]
