@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from itertools import combinations
+
 import pytest
 
+from basketpairs import jobs
+from basketpairs.operators import pairs
 from basketpairs.sources.exports import (
     write_quarantine,
     bad_lines,
@@ -111,3 +116,17 @@ def test_quarantine_of_clean_and_repaired_files(spark, tmp_path):
     broken = write_quarantine(lines(("a", 1, "1,2"), ("b", 1, "x")), path)
     assert [(r.file_name, r.line) for r in broken.collect()] == [("b", "x")]
     assert write_quarantine(lines(("b", 1, "3,4")), path).count() == 0
+
+
+def test_counts_of_exports_and_table_are_added_in_enough_partitions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(pairs, "PAIRS_PER_TASK", 100)
+    exported, table = range(60), range(50, 90)
+    spark.createDataFrame([("a.csv", p + 1, f"1,{p}") for p in exported], "file_name string, line_no int, line string") \
+        .write.parquet(f"{tmp_path}/order_lines_raw.parquet")
+    spark.createDataFrame([(1, p) for p in table], "order_id bigint, product_id bigint") \
+        .write.parquet(f"{tmp_path}/order_products.parquet")
+    counts = jobs.merge_export_counts(spark, str(tmp_path))
+    assert counts.rdd.getNumPartitions() >= (1_770 + 780) // 100
+    # Both sources have an order 1, but they are two orders.
+    assert {tuple(r)[:2]: r[2] for r in counts.collect()} == Counter(
+        pair for order in (exported, table) for pair in combinations(order, 2))
