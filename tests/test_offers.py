@@ -11,7 +11,7 @@ import pytest
 from conftest import assert_same_rows, duck
 
 from basketpairs import offers
-from basketpairs.operators import bundles, chance, graph, successions
+from basketpairs.operators import bundles, chance, graph, substitutes, successions
 from basketpairs.operators.pairs import pair_counts
 
 LINES = "order_id bigint, product_id bigint"
@@ -122,6 +122,15 @@ def test_expected_orders_do_not_depend_on_how_pairs_are_grouped(spark, monkeypat
     assert len(whole) == pairs.count() and parts == pytest.approx(whole, rel=1e-12)
 
 
+def test_substitutes_do_not_depend_on_how_an_aisle_is_cut(spark):
+    rng = np.random.default_rng(6)
+    lines = spark.createDataFrame([(o, int(p)) for o in range(400) for p in rng.choice(24, 6, replace=False)], LINES)
+    catalog = spark.createDataFrame([(p, f" Aisle {p % 2}", p % 5 > 0) for p in range(24)],
+                                    "product_id bigint, aisle string, is_active boolean")
+    whole, parts = (set(map(tuple, substitutes.product_substitutes(lines, catalog, block_products=n).collect())) for n in (100, 3))
+    assert len({r[0] for r in whole}) == 24 and parts == whole
+
+
 @pytest.mark.parametrize("min_common", [0, 1, 2, 3])
 def test_backed_edges_match_repeated_removal(spark, min_common):
     rng = np.random.default_rng(4)
