@@ -56,3 +56,17 @@ def test_completion_is_as_good_as_popularity(spark, data_dir):
 def test_recommendations(spark, data_dir):
     got = jobs.shopper_product_recommendations(spark, f"{data_dir}/sf0.001").collect()
     assert got and all(1 <= r.rank <= 10 for r in got)
+
+
+def test_recommendations_read_the_order_lines_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    rows = spark.sparkContext.parallelize([(o, o * k % 7) for o in range(30) for k in (1, 2, 3)], 2).map(counted)
+    lines = spark.createDataFrame(rows, "order_id bigint, product_id bigint")
+    shoppers = spark.range(30).selectExpr("id AS order_id", "id % 5 AS shopper_id")
+    assert models.recommend_for_shoppers(lines, shoppers, top=2, iterations=3).count() == 10
+    assert read.value == 90
